@@ -15,7 +15,7 @@ from __future__ import annotations
 import sys
 import unicodedata
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.text import col, trim_control
@@ -49,20 +49,17 @@ def unicode_int(c: Column | str) -> Column:
 
 
 def parse_person(line: Column | str) -> Column:
-    """Struct ``(first_name, last_name, age, error)``; names and age are null unless valid."""
+    """Struct ``(first_name, last_name, age, error)``; names and age are null unless valid.
+
+    A single expression, convenient for ad-hoc use.  Jobs over large inputs use
+    :func:`parse_persons`, which computes every intermediate value once.
+    """
     line = col(line)
     fields = F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
     first = trim_control(F.get(fields, 0))
     last = trim_control(F.get(fields, 1))
     age = unicode_int(trim_control(F.get(fields, 2)))
-    error = (
-        F.when(line.isNull() | (F.size(fields) != 3), F.lit(FIELD_COUNT))
-        .when(age.isNull(), F.lit(AGE_NOT_INTEGER))
-        .when(first == "", F.lit(BLANK_FIRST_NAME))
-        .when(last == "", F.lit(BLANK_LAST_NAME))
-        .when(age < 0, F.lit(NEGATIVE_AGE))
-        .when(age >= MAX_AGE_EXCLUSIVE, F.lit(AGE_TOO_OLD))
-    )
+    error = _error(line.isNull() | (F.size(fields) != 3), age, first, last)
     valid = error.isNull()
     return F.struct(
         F.when(valid, first).alias("first_name"),
@@ -72,6 +69,51 @@ def parse_person(line: Column | str) -> Column:
     )
 
 
+def _error(wrong_count: Column, age: Column, first: Column, last: Column) -> Column:
+    return (
+        F.when(wrong_count, F.lit(FIELD_COUNT))
+        .when(age.isNull(), F.lit(AGE_NOT_INTEGER))
+        .when(first == "", F.lit(BLANK_FIRST_NAME))
+        .when(last == "", F.lit(BLANK_LAST_NAME))
+        .when(age < 0, F.lit(NEGATIVE_AGE))
+        .when(age >= MAX_AGE_EXCLUSIVE, F.lit(AGE_TOO_OLD))
+    )
+
+
+def parse_persons(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``first_name``, ``last_name``, ``age`` and ``error`` parsed from ``line``.
+
+    The parse is staged so that the split, the trims and the digit
+    translation each run once per row: the checks are assembled from the
+    fields produced by the previous stage, then wrapped in a generator so a
+    later filter on ``error`` is evaluated on the finished columns instead of
+    being pushed down and re-deriving them.
+    """
+    keep = [c for c in df.columns if c != line]
+    fields = "__fields"
+    s1 = df.select(*keep, F.col(line).isNull().alias("__null"),
+                   F.split(F.regexp_replace(F.col(line), r",+\z", ""), ",", -1).alias(fields))
+    s2 = s1.select(
+        *keep, "__null", F.size(fields).alias("__n"),
+        trim_control(F.get(F.col(fields), 0)).alias("__f1"),
+        trim_control(F.get(F.col(fields), 1)).alias("__f2"),
+        F.translate(trim_control(F.get(F.col(fields), 2)), UNICODE_DIGITS, ASCII_VALUES).alias("__f3"),
+    )
+    s3 = s2.select(
+        *keep, "__null", "__n", "__f1", "__f2",
+        F.when(F.col("__f3").rlike(r"^[+-]?[0-9]+\z"), F.col("__f3").try_cast("int")).alias("__age"),
+    )
+    err = _error(F.col("__null") | (F.col("__n") != 3), F.col("__age"), F.col("__f1"), F.col("__f2"))
+    valid = err.isNull()
+    parsed = F.struct(
+        F.when(valid, F.col("__f1")).alias("first_name"),
+        F.when(valid, F.col("__f2")).alias("last_name"),
+        F.when(valid, F.col("__age")).alias("age"),
+        err.alias("error"),
+    )
+    return s3.select(*keep, F.inline(F.array(parsed)))
+
+
 def is_placeholder(first: Column | str, last: Column | str, age: Column | str) -> Column:
     """The exact placeholder person; case matters, so ``unknown,Unknown,0`` is a real person."""
     f, l, a = PLACEHOLDER

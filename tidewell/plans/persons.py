@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewell.functions.persons import is_placeholder, parse_person
+from tidewell.functions.persons import is_placeholder, parse_persons
 from tidewell.functions.time import utc_day
 from tidewell.operators.prefix import CONCAT, MAX, MIN, SUM, Running, running
 from tidewell.operators.sessions import sessionize
@@ -25,10 +25,8 @@ PERSON_COLUMNS = ["seq", "source_id", "batch_id", "arrival_ts", "first_name", "l
 
 def parsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivered person line, parsed (redelivered copies still present)."""
-    feed = read_table(spark, tables_dir, PERSON_FEED)
-    return feed.select("seq", "source_id", "batch_id", "arrival_ts", parse_person("line").alias("p")).select(
-        "seq", "source_id", "batch_id", "arrival_ts", "p.first_name", "p.last_name", "p.age", "p.error"
-    )
+    feed = read_table(spark, tables_dir, PERSON_FEED).select("seq", "source_id", "batch_id", "arrival_ts", "line")
+    return parse_persons(feed)
 
 
 def person_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,9 +36,12 @@ def person_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine side of ``person_records``: rejected lines with their reason."""
-    feed = read_table(spark, tables_dir, PERSON_FEED)
-    checked = feed.select("seq", "source_id", "batch_id", "arrival_ts", "line", parse_person("line").error.alias("error"))
-    return distinct_deliveries(checked.where(F.col("error").isNotNull()))
+    feed = read_table(spark, tables_dir, PERSON_FEED).select("seq", "source_id", "batch_id", "arrival_ts", "line")
+    checked = parse_persons(feed.withColumn("raw_line", F.col("line")))
+    checked = checked.where(F.col("error").isNotNull()).select(
+        "seq", "source_id", "batch_id", "arrival_ts", F.col("raw_line").alias("line"), "error"
+    )
+    return distinct_deliveries(checked)
 
 
 def valid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

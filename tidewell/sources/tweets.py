@@ -43,26 +43,37 @@ def split_tags(text: F.Column) -> F.Column:
 
 
 def classify(feed: DataFrame, sources: dict[int, Source]) -> DataFrame:
-    """Add ``kind``, ``reason``, ``fields``, ``field_count`` and, for tweets, typed fields."""
+    """Add ``kind``, ``reason``, ``well_formed``, the three raw fields and, for tweets, ``created_at``.
+
+    Staged so the split and the date parse run once per row; a generator ends
+    the stages so filters on ``kind`` apply to the finished columns.
+    """
     settings = {
         sid: (s.field_delimiter or ",", s.quote_char) for sid, s in sources.items() if s.record_format == "tweet_csv"
     }
-    expected = {sid: len(s.field_names) or 3 for sid, s in sources.items()}
     want = F.lit(3)
-    for sid, n in expected.items():
-        want = F.when(F.col("source_id") == sid, F.lit(n)).otherwise(want)
-    fields = split_by_setting("line", "source_id", settings)
-    df = feed.withColumn("fields", fields).withColumn("expected_fields", want)
-    df = df.withColumn("well_formed", F.size("fields") == F.col("expected_fields"))
-    created = event_time(F.get(F.col("fields"), 1))
-    df = df.withColumn("created_at", F.when(F.col("well_formed"), created))
+    for sid, src in sources.items():
+        want = F.when(F.col("source_id") == sid, F.lit(len(src.field_names) or 3)).otherwise(want)
+    keep = feed.columns
+    s1 = feed.select(*keep, split_by_setting("line", "source_id", settings).alias("__fields"), want.alias("__want"),
+                     _is_skipped(sources).alias("__skipped"))
+    s2 = s1.select(
+        *keep, "__skipped",
+        (F.size("__fields") == F.col("__want")).alias("well_formed"),
+        F.get(F.col("__fields"), 0).alias("f1"),
+        F.get(F.col("__fields"), 1).alias("f2"),
+        F.get(F.col("__fields"), 2).alias("f3"),
+    )
+    s3 = s2.select("*", F.when(F.col("well_formed"), event_time("f2")).alias("created_at"))
     kind = (
-        F.when(_is_skipped(sources), F.lit(SKIPPED))
+        F.when(F.col("__skipped"), F.lit(SKIPPED))
         .when(F.col("well_formed") & F.col("created_at").isNotNull(), F.lit(TWEET))
         .otherwise(F.lit(QUARANTINE))
     )
-    reason = F.when(kind == QUARANTINE, F.when(~F.col("well_formed"), F.lit(FIELD_COUNT)).otherwise(F.lit(BAD_TIME)))
-    return df.withColumn("kind", kind).withColumn("reason", reason)
+    reason = F.when(~F.col("__skipped") & ~(F.col("well_formed") & F.col("created_at").isNotNull()),
+                    F.when(~F.col("well_formed"), F.lit(FIELD_COUNT)).otherwise(F.lit(BAD_TIME)))
+    labels = F.struct(kind.alias("kind"), reason.alias("reason"))
+    return s3.select(*keep, "well_formed", "f1", "f2", "f3", "created_at", F.inline(F.array(labels)))
 
 
 def classified_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,9 +85,9 @@ def tweets(classified: DataFrame) -> DataFrame:
     t = classified.where(F.col("kind") == TWEET)
     return t.select(
         "seq", "source_id", "file_name", "line_no", "arrival_ts",
-        F.get(F.col("fields"), 0).alias("user_id"),
+        F.col("f1").alias("user_id"),
         "created_at",
-        split_tags(F.get(F.col("fields"), 2)).alias("tags"),
+        split_tags(F.col("f3")).alias("tags"),
     )
 
 
@@ -95,10 +106,7 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Well-formed records as raw string fields f1..f3 (dates unchecked); malformed lines give no row."""
     c = classified_lines(spark, tables_dir)
     c = c.where((F.col("kind") != SKIPPED) & F.col("well_formed"))
-    return c.select(
-        "seq", "source_id",
-        F.get(F.col("fields"), 0).alias("f1"), F.get(F.col("fields"), 1).alias("f2"), F.get(F.col("fields"), 2).alias("f3"),
-    )
+    return c.select("seq", "source_id", "f1", "f2", "f3")
 
 
 def malformed_strict_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
