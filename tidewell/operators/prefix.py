@@ -17,6 +17,7 @@ concatenation are.  A hot key is spread over as many tasks as it has chunks.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -100,16 +101,28 @@ def running(
     """Add one column per measure holding its running value per ``keys`` in ``order``.
 
     ``chunk`` must be non-decreasing in ``order`` within a key.  Key columns
-    must not be null.  With ``distinct_on``, rows repeating that column (with
+    must not be null (rows with a null key are dropped).  With ``distinct_on``, rows repeating that column (with
     identical contents) are dropped first, inside the same partitioning.
     Output rows are the input rows (deduplicated) plus the measure columns.
     """
     part = [*keys, chunk]
-    base = df.select("*", *[m.expr.alias(_v(m)) for m in measures]).repartition(*part)
+    # Stating the keys' non-null filter up front keeps the row side and the
+    # summary side identical, so both read one shuffle instead of two.
+    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in part])
+    base = df.where(present).select("*", *[m.expr.alias(_v(m)) for m in measures]).repartition(*part)
     if distinct_on is not None:
         base = base.dropDuplicates([*part, distinct_on])
 
-    summary = base.groupBy(*part).agg(*[_chunk_agg(m, order) for m in measures])
+    idempotent = all(m.kind in (MAX, MIN) for m in measures)
+    if not keys and idempotent:
+        # A keyless scan keeps many row columns the summary does not need, so the
+        # two sides cannot share the shuffle; a maximum ignores copies, so the
+        # summary is aggregated straight from the input, partially before its
+        # (one row per chunk per task) shuffle.
+        source = df.where(present).select(*part, *[m.expr.alias(_v(m)) for m in measures])
+    else:
+        source = base
+    summary = source.groupBy(*part).agg(*[_chunk_agg(m, order) for m in measures])
     earlier = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*part, *[_window_agg(m, earlier).alias(_c(m)) for m in measures])
 
