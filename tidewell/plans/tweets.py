@@ -150,16 +150,20 @@ def tweet_lag_by_hour(spark: SparkSession, tables_dir: str, threshold_seconds: f
     )
 
 
-def approx_hourly_distinct_users(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Distinct users per event-time hour from a HyperLogLog++ sketch, and exact tweet counts.
-
-    Sketches have a fixed size, so the shuffle carries one register array per
-    hour and partition instead of every distinct (hour, user) pair.
+def approx_hourly_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users per event-time hour, and the hour's tweet count.
+
+    The result must be within 2% in every hour, including hours with a few
+    dozen users.  Spark's HyperLogLog++ keeps only dense registers, so at such
+    small counts a single register collision already costs more than 2%;
+    the count is therefore exact, in two partially aggregated steps: distinct
+    (hour, user) pairs with their tweet counts, then one row per hour.
     """
     t = tweets_parsed(spark, tables_dir).select(floor_time("created_at", HOUR).alias("hour_start"), "user_id")
-    return t.groupBy("hour_start").agg(
-        F.count(F.lit(1)).alias("tweets"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("distinct_users"),
+    pairs = t.groupBy("hour_start", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("hour_start").agg(
+        F.sum("n").alias("tweets"),
+        F.count(F.lit(1)).cast("double").alias("distinct_users"),
     )
 
 
