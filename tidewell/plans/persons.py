@@ -166,7 +166,7 @@ def persons_tumbling_by_family(spark: SparkSession, tables_dir: str) -> DataFram
 
 def persons_sessions_all(spark: SparkSession, tables_dir: str, gap_seconds: int = 60, bucket_seconds: int = 3600) -> DataFrame:
     """Chain of all persons per session of arrivals; a session ends after ``gap_seconds`` of quiet."""
-    v = valid_persons(spark, tables_dir)
+    v = valid_lines(spark, tables_dir)
     piece = {
         "__n": F.count(F.lit(1)),
         "__firsts": ordered_concat("first_name", "seq"),
@@ -179,7 +179,7 @@ def persons_sessions_all(spark: SparkSession, tables_dir: str, gap_seconds: int
         "last_names": ordered_concat("__lasts", "__bucket"),
         "age_sum": F.sum("__ages").cast("bigint"),
     }
-    s = sessionize(v, [], "arrival_ts", gap_seconds, bucket_seconds, piece, merge, tie_order="seq")
+    s = sessionize(v, [], "arrival_ts", gap_seconds, bucket_seconds, piece, merge, tie_order="seq", distinct_on="seq")
     return s.select("session_start", "session_end", "person_count", "first_names", "last_names", "age_sum")
 
 

@@ -26,7 +26,18 @@ MAX_REGISTRY_ROWS = 10_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read a feed table, spreading it over the cluster when the files give too few tasks.
+
+    Large inputs split into many scan tasks by themselves.  A small table stored
+    as one row group would be read, and parsed, by a single task; when the scan
+    has fewer partitions than the session's default parallelism, its rows are
+    spread round-robin first (column pruning and filters still reach the scan).
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        df = df.repartition(parallelism)
+    return df
 
 
 def distinct_deliveries(df: DataFrame, along: list[str] | tuple[str, ...] = ()) -> DataFrame:
