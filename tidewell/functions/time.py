@@ -59,6 +59,16 @@ def epoch_millis(ts: Column | str) -> Column:
     return F.unix_millis(col(ts))
 
 
+def from_epoch_millis(ms: Column | str) -> Column:
+    """The timestamp ``ms`` milliseconds after the epoch (the inverse of ``epoch_millis``)."""
+    return F.timestamp_millis(col(ms))
+
+
+def ingestion_stamp(df, name: str = "ingest_ts"):
+    """Stamp each row with the time it entered the job (ingestion time), for use as event time."""
+    return df.withColumn(name, F.current_timestamp())
+
+
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """``later - earlier`` in seconds with fractions."""
     return (F.unix_micros(col(later)) - F.unix_micros(col(earlier))) / F.lit(1_000_000.0)

@@ -28,6 +28,15 @@ def write_by(df: DataFrame, path: str, by: list[str], fmt: str = "parquet", mode
     df.write.mode(mode).partitionBy(*by).format(fmt).save(path)
 
 
+def write_shards(df: DataFrame, path: str, shard: str, shards: int, fmt: str = "parquet", mode: str = "errorifexists") -> None:
+    """Write rows so that partition ``i`` of the output holds exactly shard ``i``.
+
+    Rows are moved to the partition their shard column names (no hashing), so a
+    rule-based shard lands in its own output partition and files.
+    """
+    df.repartitionById(shards, F.col(shard)).write.mode(mode).format(fmt).save(path)
+
+
 def to_callback(df: DataFrame, callback: Callable[[Iterable], None]) -> None:
     """Hand every row to user code, one partition at a time on the executors."""
     df.foreachPartition(callback)
