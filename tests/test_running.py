@@ -51,3 +51,26 @@ def test_running_drops_copies_of_a_seq(spark):
     df = spark.createDataFrame(rows, "seq bigint, key string, chunk bigint, v int")
     out = running(df, ["key"], "seq", "chunk", [Running("n", SUM, F.lit(1))], distinct_on="seq")
     assert sorted((r.seq, r.n) for r in out.collect()) == [(1, 1), (2, 2), (3, 3)]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 40), st.integers(0, 9)), max_size=60), st.integers(2, 4))
+def test_count_trigger_fires_floor_rows_over_n(spark, spec, n):
+    import datetime as dt
+
+    from tidewell.operators.windows import every_nth, windowed
+
+    epoch = dt.datetime(1970, 1, 1)
+    rows = [(i, k, epoch + dt.timedelta(seconds=t), a) for i, (k, t, a) in enumerate(spec)]
+    df = spark.createDataFrame(rows, "seq bigint, k string, ts timestamp, age int")
+    w = windowed(df, "ts", "20 seconds")
+    got = every_nth(w, ["k", "window_start"], "seq", n, {"age_sum": "age"}).collect()
+    groups = {}
+    for seq, k, ts, a in rows:
+        groups.setdefault((k, int((ts - epoch).total_seconds()) // 20), []).append((seq, a))
+    want = []
+    for key, members in groups.items():
+        members.sort()
+        for i in range(n, len(members) + 1, n):
+            want.append((members[i - 1][0], i, sum(a for _, a in members[:i])))
+    assert sorted((r.seq, r.person_count, r.age_sum) for r in got) == sorted(want)
