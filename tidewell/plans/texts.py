@@ -10,7 +10,7 @@ from tidewell.functions.text import capitalize_first, chars_except, prefix, spac
 from tidewell.functions.time import marker_time
 from tidewell.operators.prefix import MAX, SUM, Running, running
 from tidewell.operators.routing import route_by_token
-from tidewell.operators.watermarks import is_late, with_prior_max
+from tidewell.operators.watermarks import is_late
 from tidewell.operators.windows import windowed
 from tidewell.sources.feeds import TEXT_FEED, distinct_deliveries, load_registry, read_table, source_names
 
@@ -200,13 +200,9 @@ def stream_punctuated_length_sums(spark: SparkSession, tables_dir: str) -> DataF
     Markers in the same batch never make each other's rows late.  The per-batch
     watermark table has one row per landing batch.
     """
-    lines = windowed(distinct_lines_of(clock_lines(spark, tables_dir)), "arrival_ts", "10 seconds")
+    lines = windowed(distinct_deliveries(clock_lines(spark, tables_dir)), "arrival_ts", "10 seconds")
     per_batch = lines.groupBy("batch_id").agg(F.max("marker_ts").alias("batch_marker"))
     earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     wm = per_batch.select("batch_id", F.max("batch_marker").over(earlier).alias("watermark_ts"))
     kept = lines.join(wm, "batch_id", "left").where(~is_late("window_end", "watermark_ts"))
     return kept.groupBy("window_start", "window_end").agg(F.sum(F.length("line")).cast("bigint").alias("length_sum"))
-
-
-def distinct_lines_of(df: DataFrame) -> DataFrame:
-    return distinct_deliveries(df)
