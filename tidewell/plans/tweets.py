@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewell.functions.time import MICROS, epoch_millis, floor_time, plus_micros, seconds_between, utc_day
-from tidewell.operators.prefix import MAX, Running, running
 from tidewell.operators.sessions import sessionize
-from tidewell.operators.watermarks import is_late
+from tidewell.operators.watermarks import is_late, with_prior_max
 from tidewell.operators.windows import windowed
 from tidewell.sources.tweets import QUARANTINE, SKIPPED, TWEET, classified_lines, tweets_parsed
 
@@ -31,8 +30,7 @@ def _hour_bounds(ts: str, prefix: str = "hour") -> list:
 def _with_prior_created(t: DataFrame) -> DataFrame:
     """Add ``prior_max``: the latest created_at among tweets with a smaller seq (any source, any user)."""
     t = t.withColumn(ARRIVAL_CHUNK, floor_time("arrival_ts", HOUR))
-    out = running(t, [], "seq", ARRIVAL_CHUNK, [Running("prior_max", MAX, F.col("created_at"), inclusive=False)])
-    return out.drop(ARRIVAL_CHUNK)
+    return with_prior_max(t, "created_at", "prior_max", chunk=ARRIVAL_CHUNK).drop(ARRIVAL_CHUNK)
 
 
 def tweet_hourly_user_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
