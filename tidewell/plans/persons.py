@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewell.functions.persons import is_placeholder, parse_persons
-from tidewell.functions.time import utc_day
+from tidewell.functions.time import floor_time, utc_day
 from tidewell.operators.prefix import CONCAT, MAX, MIN, SUM, Running, running
 from tidewell.operators.sessions import sessionize
 from tidewell.operators.windows import CHAIN_SEP, every_nth, ordered_concat, windowed
@@ -61,10 +61,22 @@ def valid_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- rolling, per family
 
 
-def oldest_per_family(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _chunked(df: DataFrame, chunk_seconds: int | None) -> tuple[DataFrame, str]:
+    """The chunk column for family scans: the landing batch, or finer arrival-time chunks.
+
+    Arrival time never decreases as seq rises, so either follows arrival order.
+    Finer chunks spread a large family over more tasks on big inputs.
+    """
+    if chunk_seconds is None:
+        return df, "batch_id"
+    return df.withColumn("__chunk", floor_time("arrival_ts", chunk_seconds * 1_000_000)), "__chunk"
+
+
+def oldest_per_family(spark: SparkSession, tables_dir: str, chunk_seconds: int | None = None) -> DataFrame:
     """After every person, the oldest person so far in the family; the earlier one wins a tie."""
     best = Running("best", MAX, F.struct(F.col("age"), (-F.col("seq")).alias("neg_seq"), F.col("seq"), F.col("first_name")))
-    out = running(valid_lines(spark, tables_dir), ["last_name"], "seq", "batch_id", [best], distinct_on="seq")
+    v, chunk = _chunked(valid_lines(spark, tables_dir), chunk_seconds)
+    out = running(v, ["last_name"], "seq", chunk, [best], distinct_on="seq")
     return out.select(
         "seq",
         "last_name",
@@ -74,20 +86,23 @@ def oldest_per_family(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def family_running_max_and_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+def family_running_max_and_sum(spark: SparkSession, tables_dir: str, chunk_seconds: int | None = None) -> DataFrame:
     """After every person, the family's highest age and age sum so far; other fields from its first row."""
     measures = [
         Running("max_age", MAX, F.col("age")),
         Running("age_sum", SUM, F.col("age").cast("bigint")),
         Running("first", MIN, F.struct("seq", "first_name")),
     ]
-    out = running(valid_lines(spark, tables_dir), ["last_name"], "seq", "batch_id", measures, distinct_on="seq")
+    v, chunk = _chunked(valid_lines(spark, tables_dir), chunk_seconds)
+    out = running(v, ["last_name"], "seq", chunk, measures, distinct_on="seq")
     return out.select(
         "seq", "last_name", F.col("first.first_name").alias("first_name"), "max_age", F.col("age_sum").cast("bigint")
     )
 
 
-def family_global_count_trigger(spark: SparkSession, tables_dir: str, every: int = 3) -> DataFrame:
+def family_global_count_trigger(
+    spark: SparkSession, tables_dir: str, every: int = 3, chunk_seconds: int | None = None
+) -> DataFrame:
     """On each family's n-th, 2n-th, ... person, the chain of all its persons so far; nothing is purged."""
     measures = [
         Running("person_count", SUM, F.lit(1).cast("bigint")),
@@ -95,8 +110,8 @@ def family_global_count_trigger(spark: SparkSession, tables_dir: str, every: int
         Running("last_names", CONCAT, F.col("last_name"), sep=CHAIN_SEP),
         Running("age_sum", SUM, F.col("age").cast("bigint")),
     ]
-    v = valid_lines(spark, tables_dir)
-    out = running(v, ["last_name"], "seq", "batch_id", measures, distinct_on="seq")
+    v, chunk = _chunked(valid_lines(spark, tables_dir), chunk_seconds)
+    out = running(v, ["last_name"], "seq", chunk, measures, distinct_on="seq")
     return out.where(F.col("person_count") % every == 0).select(
         "last_name", "seq", "person_count", "first_names", "last_names", "age_sum"
     )
@@ -164,8 +179,11 @@ def persons_tumbling_by_family(spark: SparkSession, tables_dir: str) -> DataFram
     return out.select("last_name", "window_start", "window_end", "person_count", "first_names", "last_names", "age_sum")
 
 
-def persons_sessions_all(spark: SparkSession, tables_dir: str, gap_seconds: int = 60, bucket_seconds: int = 3600) -> DataFrame:
-    """Chain of all persons per session of arrivals; a session ends after ``gap_seconds`` of quiet."""
+def persons_sessions_all(spark: SparkSession, tables_dir: str, gap_seconds: int = 60, bucket_seconds: int = 60) -> DataFrame:
+    """Chain of all persons per session of arrivals; a session ends after ``gap_seconds`` of quiet.
+
+    With no key, a time bucket's rows share one task, so buckets are short.
+    """
     v = valid_lines(spark, tables_dir)
     piece = {
         "__n": F.count(F.lit(1)),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewell.functions.text import capitalize_first, chars_except, prefix, space_words
-from tidewell.functions.time import marker_time
+from tidewell.functions.time import MICROS, floor_time, marker_time
 from tidewell.operators.prefix import MAX, SUM, Running, running
 from tidewell.operators.routing import route_by_token
 from tidewell.operators.watermarks import is_late
@@ -156,8 +156,9 @@ def clock_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clock_marker_watermarks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per clock-feed line: marker flag, marker time and the watermark after the line."""
     lines = clock_lines(spark, tables_dir)
+    lines = lines.withColumn("__chunk", floor_time("arrival_ts", MICROS["minute"]))
     traced = running(
-        lines, [], "seq", "batch_id", [Running("watermark_ts", MAX, F.col("marker_ts"))], distinct_on="seq"
+        lines, [], "seq", "__chunk", [Running("watermark_ts", MAX, F.col("marker_ts"))], distinct_on="seq"
     )
     return traced.select("seq", F.col("marker_ts").isNotNull().alias("is_marker"), "marker_ts", "watermark_ts")
 
@@ -165,8 +166,10 @@ def clock_marker_watermarks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _punctuated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clock lines with the watermark before each line and their 10-second window."""
     lines = windowed(clock_lines(spark, tables_dir), "arrival_ts", "10 seconds")
+    # keyless scan: one-minute arrival chunks keep every task small
+    lines = lines.withColumn("__chunk", floor_time("arrival_ts", MICROS["minute"]))
     lines = running(
-        lines, [], "seq", "batch_id", [Running("watermark_ts", MAX, F.col("marker_ts"), inclusive=False)], distinct_on="seq"
+        lines, [], "seq", "__chunk", [Running("watermark_ts", MAX, F.col("marker_ts"), inclusive=False)], distinct_on="seq"
     )
     return lines.withColumn("late", is_late("window_end", "watermark_ts"))
 

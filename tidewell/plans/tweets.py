@@ -19,7 +19,10 @@ from tidewell.operators.windows import windowed
 from tidewell.sources.tweets import QUARANTINE, SKIPPED, TWEET, classified_lines, tweets_parsed
 
 HOUR = MICROS["hour"]
-ARRIVAL_CHUNK = "__arrival_hour"
+ARRIVAL_CHUNK = "__arrival_chunk"
+# Keyless running maxima put a whole chunk of the feed in one task, so chunks are
+# one minute of arrival: small tasks at any volume, and one summary row per minute.
+CHUNK_MICROS = MICROS["minute"]
 
 
 def _hour_bounds(ts: str, prefix: str = "hour") -> list:
@@ -29,7 +32,7 @@ def _hour_bounds(ts: str, prefix: str = "hour") -> list:
 
 def _with_prior_created(t: DataFrame) -> DataFrame:
     """Add ``prior_max``: the latest created_at among tweets with a smaller seq (any source, any user)."""
-    t = t.withColumn(ARRIVAL_CHUNK, floor_time("arrival_ts", HOUR))
+    t = t.withColumn(ARRIVAL_CHUNK, floor_time("arrival_ts", CHUNK_MICROS))
     return with_prior_max(t, "created_at", "prior_max", chunk=ARRIVAL_CHUNK).drop(ARRIVAL_CHUNK)
 
 
@@ -117,7 +120,7 @@ def top_tags_hourly(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
     return uses.withColumn("tag_rank", rank).where(F.col("tag_rank") <= k).select("hour_start", "tag_rank", "tag", "uses")
 
 
-def tweet_user_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 60, bucket_seconds: int = 3600) -> DataFrame:
+def tweet_user_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 60, bucket_seconds: int = 300) -> DataFrame:
     """Per user, sessions of tweets in event time, ending after a minute without tweets."""
     t = tweets_parsed(spark, tables_dir).select("seq", "user_id", "created_at")
     s = sessionize(
