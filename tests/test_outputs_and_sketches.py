@@ -85,3 +85,13 @@ def test_idle_flush_counts_every_tweet_once(spark, tables):
 def test_batch_plans_stay_in_the_jvm(spark, tables, name):
     plan = JOBS[name](spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_log_lines(spark, tables):
+    socket = outputs.socket_log_lines(spark, tables)
+    merged = texts.merge_tagged_sockets(spark, tables)
+    assert socket.count() == merged.count()
+    assert socket.where(~F.col("message").rlike(r"^Stream (9999|9998): ")).count() == 0
+    rejects = outputs.rejection_log_lines(spark, tables)
+    assert rejects.count() == persons.person_records(spark, tables).where("error is not null").count()
+    outputs.log_messages(rejects.limit(5))

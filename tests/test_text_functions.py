@@ -55,3 +55,20 @@ def test_reverse_round_trip(spark):
     rows = df.select("s", F.reverse("s").alias("r"), F.reverse(F.reverse("s")).alias("rr")).collect()
     assert [r.r for r in rows] == ["", "tset", "тсет", "b😀a", " dnes"]
     assert all(r.rr == r.s for r in rows)
+
+
+def test_tagged_union_keeps_duplicates(spark):
+    from tidewell.operators.routing import tagged_union
+
+    a = spark.createDataFrame([(1, "x"), (2, "x")], "seq bigint, line string")
+    b = spark.createDataFrame([(3, "x")], "seq bigint, line string")
+    out = tagged_union({"9999": a, "9998": b}, "port")
+    assert sorted((r.seq, r.port) for r in out.collect()) == [(1, "9999"), (2, "9999"), (3, "9998")]
+
+
+@pytest.mark.parametrize("name,shard", [("Apple", 0), ("apple", 0), ("pear", 1), ("", 1), ("álgebra", 1), ("аист", 1), (" a", 1)])
+def test_initial_shard(spark, name, shard):
+    from tidewell.operators.routing import initial_shard
+
+    assert one(spark, lambda c: initial_shard(c, 2), name) == shard
+    assert one(spark, lambda c: initial_shard(c, 1), name) == 0

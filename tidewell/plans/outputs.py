@@ -5,12 +5,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.plans import persons, texts
 from tidewell.sources import tweets
-from tidewell.sources.sinks import to_callback, write_by, write_lines
+from tidewell.sources.sinks import log_rows, to_callback, write_by, write_lines
 
 
 def write_routes(spark: SparkSession, tables_dir: str, out: str) -> None:
@@ -57,3 +57,27 @@ def write_person_quarantine(spark: SparkSession, tables_dir: str, out: str) -> N
 def write_tweet_quarantine(spark: SparkSession, tables_dir: str, out: str) -> None:
     """Landed tweet lines that are neither skipped nor tweets, with the reason."""
     tweets.tweet_quarantine(spark, tables_dir).write.parquet(out)
+
+
+def socket_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """'Stream <port>: <line>' for every line of the two merged sockets, as each input logs it."""
+    merged = texts.merge_tagged_sockets(spark, tables_dir).select("seq", "port")
+    lines = texts.distinct_lines(spark, tables_dir).select("seq", "line")
+    return merged.join(lines, "seq").select("seq", F.format_string("Stream %d: %s", "port", "line").alias("message"))
+
+
+def rejection_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One log line per rejected person line with its reason."""
+    r = persons.rejected_lines(spark, tables_dir)
+    return r.select("seq", F.format_string("Rejected person line %d (%s): %s", "seq", "error", F.coalesce("line", F.lit("<no payload>"))).alias("message"))
+
+
+def longest_line_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One log line per result of the longest-line-per-prefix job."""
+    r = texts.longest_line_per_prefix(spark, tables_dir)
+    return r.select("seq", F.format_string("Longest line for prefix '%s' after %d: %s (%d)", "prefix", "seq", "line", "length").alias("message"))
+
+
+def log_messages(df: DataFrame, logger_name: str = "tidewell") -> None:
+    """Send a message DataFrame (column ``message``) to the executors' logs."""
+    log_rows(df, "message", logger_name)

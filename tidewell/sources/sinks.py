@@ -37,6 +37,19 @@ def write_shards(df: DataFrame, path: str, shard: str, shards: int, fmt: str = "
     df.repartitionById(shards, F.col(shard)).write.mode(mode).format(fmt).save(path)
 
 
+def log_rows(df: DataFrame, message: str, logger_name: str = "tidewell") -> None:
+    """Log one line per row (column ``message``) from the executors, partition by partition."""
+
+    def emit(rows: Iterable) -> None:
+        import logging
+
+        log = logging.getLogger(logger_name)
+        for r in rows:
+            log.info(r[message])
+
+    df.select(message).foreachPartition(emit)
+
+
 def to_callback(df: DataFrame, callback: Callable[[Iterable], None]) -> None:
     """Hand every row to user code, one partition at a time on the executors."""
     df.foreachPartition(callback)
