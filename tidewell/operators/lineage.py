@@ -14,14 +14,21 @@ from pyspark.sql import DataFrame
 
 
 def checkpoint_dir(df: DataFrame) -> str | None:
+    """The session's checkpoint folder, or None when none is configured or it cannot be read."""
     spark = df.sparkSession
-    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    except Exception:
+        return None
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the checkpoint folder and read it back, when a folder is configured."""
-    if checkpoint_dir(df) is None:
+    folder = checkpoint_dir(df)
+    if folder is None:
         return df
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        df.sparkSession.sparkContext.setCheckpointDir(checkpoint_dir(df))
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        # the folder was named in the configuration only; register it with the context
+        context.setCheckpointDir(folder)
     return df.checkpoint(eager=True)

@@ -34,8 +34,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     spread round-robin first (column pruning and filters still reach the scan).
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = spark.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (Spark Connect) read the table as it is
+        return df
+    if partitions < parallelism:
         df = df.repartition(parallelism)
     return df
 
