@@ -95,3 +95,37 @@ def test_log_lines(spark, tables):
     rejects = outputs.rejection_log_lines(spark, tables)
     assert rejects.count() == persons.person_records(spark, tables).where("error is not null").count()
     outputs.log_messages(rejects.limit(5))
+
+
+def _children(node):
+    kids = node.children()
+    return [kids.apply(i) for i in range(kids.size())]
+
+
+def _raw_paths_under(node):
+    """True when some path from ``node`` reaches a file scan without passing an aggregate."""
+    name = node.nodeName()
+    if "Aggregate" in name or name in ("Scan ExistingRDD", "ExistingRDD"):
+        return False
+    if name.startswith("Scan") or "FileScan" in name or name == "BatchScan":
+        return True
+    return any(_raw_paths_under(c) for c in _children(node))
+
+
+def _single_partition_exchanges(node):
+    found = []
+    if node.nodeName() == "Exchange" and "SinglePartition" in node.toString().splitlines()[0]:
+        found.append(node)
+    for c in _children(node):
+        found.extend(_single_partition_exchanges(c))
+    return found
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_no_single_partition_over_raw_rows(spark, tables, name):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = JOBS[name](spark, tables)._jdf.queryExecution().executedPlan()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert not [e for e in _single_partition_exchanges(plan) if _raw_paths_under(e)]
