@@ -30,6 +30,7 @@ JOBS: dict[str, Job] = {
     "person_reject_summary": persons.person_reject_summary,
     "shard_by_initial": persons.shard_by_initial,
     "approx_family_age_quantiles": persons.approx_family_age_quantiles,
+    "person_feed_health": persons.person_feed_health,
     # text lines
     "land_text_lines": texts.land_text_lines,
     "receipt_messages": texts.receipt_messages,

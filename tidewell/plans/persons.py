@@ -284,3 +284,38 @@ def approx_family_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
         at(0.5).cast("int").alias("age_median"),
         at(0.9).cast("int").alias("age_p90"),
     )
+
+
+def person_feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily delivery report per person source: what arrived, what was repeated and what was usable.
+
+    ``lines`` counts every delivered row, ``deliveries`` distinct seq,
+    ``redelivered`` the extra copies, ``lost_payloads`` deliveries without a
+    line, and ``valid`` / ``placeholders`` / ``rejected`` split the deliveries
+    by the person checks.  Copies are folded per seq first (partially, before
+    the shuffle, which is spread by seq), then summed per source and day.
+    """
+    feed = read_table(spark, tables_dir, PERSON_FEED).select(
+        "seq", "source_id", "arrival_ts", F.col("line").isNull().alias("lost"), "line"
+    )
+    p = parse_persons(feed)
+    per_seq = p.groupBy("source_id", utc_day("arrival_ts").alias("arrival_day"), "seq").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.first("error").alias("error"),
+        F.first(is_placeholder("first_name", "last_name", "age")).alias("placeholder"),
+        F.first("lost").alias("lost"),
+    )
+    daily = per_seq.groupBy("source_id", "arrival_day").agg(
+        F.sum("copies").alias("lines"),
+        F.count(F.lit(1)).alias("deliveries"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("redelivered"),
+        F.count(F.when(F.col("lost"), 1)).alias("lost_payloads"),
+        F.count(F.when(F.col("error").isNull() & ~F.col("placeholder"), 1)).alias("valid"),
+        F.count(F.when(F.col("error").isNull() & F.col("placeholder"), 1)).alias("placeholders"),
+        F.count(F.when(F.col("error").isNotNull(), 1)).alias("rejected"),
+    )
+    out = daily.join(source_names(spark, tables_dir).select("source_id", "source_name"), "source_id", "left")
+    return out.select(
+        "source_id", "source_name", "arrival_day", "lines", "deliveries", "redelivered", "lost_payloads",
+        "valid", "placeholders", "rejected",
+    )
