@@ -43,6 +43,7 @@ def test_explode_records_and_table_function(spark):
 
 
 def test_ordered_fold_and_eviction(spark):
+    # made-up persons for the test
     rows = [(1, "Duncan", "Macleod", 40), (2, "Ann", "Macleod", 30), (3, "Bo", "Lee", 0), (4, "Duncan", "Macleod", 1)]
     df = spark.createDataFrame([(s, EPOCH + dt.timedelta(seconds=s), f, l, a) for s, f, l, a in rows],
                                "seq bigint, ts timestamp, first_name string, last_name string, age int")
