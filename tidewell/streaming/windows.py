@@ -80,6 +80,32 @@ def minute_counts(tweets: DataFrame, out: str, state: str, checkpoint: str, dela
     return carried_watermark_sink(rows, out, state, checkpoint, "created_at", delay_seconds, count, trigger)
 
 
+def native_minute_counts(tweets: DataFrame, out: str, checkpoint: str, delay: str = "10 seconds",
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Per user and event-time minute with Spark's built-in watermark, in update mode.
+
+    Spark drops a late row by the watermark of the previous micro-batch (so
+    that stateful operators can be chained), one batch later than the carried
+    rule of :func:`minute_counts`; it therefore keeps at least the rows that
+    :func:`minute_counts` keeps.  Each batch's updated counts go to
+    ``<out>/batch=<id>``; the largest count per key is the latest.
+    """
+    t = tweets.withWatermark("created_at", delay)
+    counts = t.groupBy("user_id", F.window("created_at", "1 minute").alias("w")).agg(F.count(F.lit(1)).alias("tweet_count"))
+    counts = counts.select("user_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tweet_count")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def latest_counts(spark: SparkSession, out: str, keys: list[str], value: str) -> DataFrame:
+    """Final counts from an update log: counts only grow, so the largest per key is the latest."""
+    return spark.read.parquet(out).groupBy(*keys).agg(F.max(value).alias(value))
+
+
 def punctuated_sums(lines: DataFrame, out: str, state: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Length sums per 10-second window of arrival; marker lines of earlier batches close windows."""
     rows = windowed(lines.withColumn("marker_ts", marker_time("line")), "arrival_ts", "10 seconds")
