@@ -101,6 +101,42 @@ def native_minute_counts(tweets: DataFrame, out: str, checkpoint: str, delay: st
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def window_chains(persons: DataFrame, keys: list[str], size: str, out: str, checkpoint: str,
+                  delay: str | None = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
+    """Person chains per key and arrival window with Spark's watermark, in update mode.
+
+    Each micro-batch writes the groups it changed, with their whole aggregate so
+    far, to ``<out>/batch=<id>``; a group's latest row is the one with the
+    highest ``person_count``.  Closed windows leave the state store as the
+    watermark passes them.  ``delay=None`` keeps a watermark the stream
+    already has (for example from dropping redelivered copies).
+    """
+    from tidewell.operators.windows import ordered_concat
+
+    t = persons if delay is None else persons.withWatermark("arrival_ts", delay)
+    agg = t.groupBy(*keys, F.window("arrival_ts", size).alias("w")).agg(
+        F.count(F.lit(1)).alias("person_count"),
+        ordered_concat("first_name", "seq").alias("first_names"),
+        ordered_concat("last_name", "seq").alias("last_names"),
+        F.sum("age").cast("bigint").alias("age_sum"),
+    )
+    agg = agg.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                     "person_count", "first_names", "last_names", "age_sum")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    writer = agg.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def latest_groups(spark: SparkSession, out: str, keys: list[str], order: str) -> DataFrame:
+    """The latest row per group from an update log: the one with the highest ``order`` value."""
+    log = spark.read.parquet(out).drop("batch")
+    best = log.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in log.columns if c not in keys]), F.col(order)).alias("b"))
+    return best.select(*keys, "b.*")
+
+
 def latest_counts(spark: SparkSession, out: str, keys: list[str], value: str) -> DataFrame:
     """Final counts from an update log: counts only grow, so the largest per key is the latest."""
     return spark.read.parquet(out).groupBy(*keys).agg(F.max(value).alias(value))
