@@ -48,12 +48,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def distinct_deliveries(df: DataFrame, along: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Keep one row per ``seq``.
 
-    Copies of a ``seq`` are identical in every column, so any columns derived
-    from the row may be named in ``along``: dropping duplicates of
-    ``(*along, seq)`` is the same result, and it reuses a partitioning on
-    ``along`` that a following keyed operator needs instead of shuffling by seq.
+    Copies of a ``seq`` are identical in every column, so removing identical
+    rows keeps exactly one row per seq.  ``distinct`` groups on the columns
+    themselves: a hash aggregate with no buffers that also drops local copies
+    before its shuffle, and any partitioning on a subset of the columns (such
+    as the keys in ``along`` that a following operator needs) already
+    satisfies it, so no extra shuffle by seq is added.
     """
-    return df.dropDuplicates([*along, "seq"])
+    return df.distinct()
 
 
 @dataclass(frozen=True)
