@@ -9,6 +9,7 @@ from tidewell.sources import tweets as tweet_sources
 DECLARED = {
     "person_records": "seq bigint, source_id bigint, batch_id bigint, arrival_ts timestamp, first_name string, last_name string, age int, error string",
     "valid_persons": "seq bigint, source_id bigint, batch_id bigint, arrival_ts timestamp, first_name string, last_name string, age int",
+    "person_rejects_quarantine": "seq bigint, source_id bigint, batch_id bigint, arrival_ts timestamp, line string, error string",
     "oldest_per_family": "seq bigint, last_name string, winner_seq bigint, first_name string, age int",
     "family_running_max_and_sum": "seq bigint, last_name string, first_name string, max_age int, age_sum bigint",
     "family_eviction_sums": "last_name string, window_start timestamp, window_end timestamp, age_sum bigint, message string",

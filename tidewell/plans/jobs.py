@@ -28,6 +28,7 @@ JOBS: dict[str, Job] = {
     "persons_tumbling_by_age": persons.persons_tumbling_by_age,
     "persons_tumbling_by_family": persons.persons_tumbling_by_family,
     "person_reject_summary": persons.person_reject_summary,
+    "person_rejects_quarantine": persons.rejected_lines,
     "shard_by_initial": persons.shard_by_initial,
     "approx_family_age_quantiles": persons.approx_family_age_quantiles,
     "person_feed_health": persons.person_feed_health,

@@ -35,7 +35,12 @@ def person_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quarantine side of ``person_records``: rejected lines with their reason."""
+    """The quarantine side of ``person_records``: each rejected line as it arrived, with its reason.
+
+    One row per distinct seq whose line fails the person checks, keeping the
+    raw line (null when the payload was lost) so it can be inspected or
+    replayed.  Only the failing rows reach the copy-removing ``distinct``.
+    """
     feed = read_table(spark, tables_dir, PERSON_FEED).select("seq", "source_id", "batch_id", "arrival_ts", "line")
     checked = parse_persons(feed.withColumn("raw_line", F.col("line")))
     checked = checked.where(F.col("error").isNotNull()).select(
