@@ -31,6 +31,7 @@ DECLARED = {
     "approx_top_tags_daily": "event_day date, tag string, uses double",
     "tweet_file_report": "file_name string, source_id bigint, line_count bigint, skipped bigint, tweets bigint, quarantined bigint, first_arrival timestamp, last_arrival timestamp",
     "top_tags_hourly": "hour_start timestamp, tag_rank int, tag string, uses bigint",
+    "tweet_watermark_trace": "seq bigint, user_id string, created_at timestamp, window_start timestamp, window_end timestamp, watermark_ts timestamp, kept boolean",
     "epoch_millis": "seq bigint, created_at_ms bigint, arrival_ms bigint",
 }
 

@@ -81,6 +81,16 @@ def test_idle_flush_counts_every_tweet_once(spark, tables):
     assert never.where("closed_by_clock").count() == 0
 
 
+def test_watermark_trace_accounts_for_the_bounded_minute_counts(spark, tables):
+    trace = tweets.tweet_watermark_trace(spark, tables)
+    assert trace.count() == tweets_parsed(spark, tables).count()
+    recount = trace.where("kept").groupBy("user_id", "window_start", "window_end").agg(F.count(F.lit(1)).alias("tweet_count"))
+    counts = tweets.tweet_minute_counts_bounded(spark, tables)
+    assert recount.exceptAll(counts).count() == 0 and counts.exceptAll(recount).count() == 0
+    # only the first tweet in seq order meets no watermark
+    assert trace.where(F.col("watermark_ts").isNull()).count() == 1
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_batch_plans_stay_in_the_jvm(spark, tables, name):
     plan = JOBS[name](spark, tables)._jdf.queryExecution().executedPlan().toString()

@@ -57,6 +57,7 @@ JOBS: dict[str, Job] = {
     "tweet_arrival_counts": tweets.tweet_arrival_counts,
     "tweet_minute_counts_ascending": tweets.tweet_minute_counts_ascending,
     "tweet_minute_counts_bounded": tweets.tweet_minute_counts_bounded,
+    "tweet_watermark_trace": tweets.tweet_watermark_trace,
     "stream_minute_counts_by_batch": tweets.stream_minute_counts_by_batch,
     "late_tweets": tweets.late_tweets,
     "out_of_order_tweets": tweets.out_of_order_tweets,

@@ -57,11 +57,16 @@ def tweet_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.groupBy("user_id", "window_start", "window_end").agg(F.count(F.lit(1)).alias("tweet_count"))
 
 
-def _minute_counts(spark: SparkSession, tables_dir: str, delay_seconds: int) -> DataFrame:
+def _minute_watermarks(spark: SparkSession, tables_dir: str, delay_seconds: int) -> DataFrame:
+    """Per tweet: its event-time minute, the watermark before it and whether that minute was still open."""
     t = _with_prior_created(tweets_parsed(spark, tables_dir).select("seq", "user_id", "created_at", "arrival_ts"))
     t = windowed(t, "created_at", "1 minute")
     t = t.withColumn("watermark_ts", plus_micros("prior_max", -delay_seconds * MICROS["second"]))
-    kept = t.where(~is_late("window_end", "watermark_ts"))
+    return t.withColumn("kept", ~is_late("window_end", "watermark_ts"))
+
+
+def _minute_counts(spark: SparkSession, tables_dir: str, delay_seconds: int) -> DataFrame:
+    kept = _minute_watermarks(spark, tables_dir, delay_seconds).where(F.col("kept"))
     return kept.groupBy("user_id", "window_start", "window_end").agg(F.count(F.lit(1)).alias("tweet_count"))
 
 
@@ -75,6 +80,19 @@ def tweet_minute_counts_bounded(spark: SparkSession, tables_dir: str) -> DataFra
     return _minute_counts(spark, tables_dir, 10)
 
 
+def tweet_watermark_trace(spark: SparkSession, tables_dir: str, delay_seconds: int = 10) -> DataFrame:
+    """Audit of the bounded minute counts: every tweet with the watermark it met and whether it counted.
+
+    ``watermark_ts`` is the latest event time among tweets with a smaller seq
+    minus the delay (null before the first tweet); ``kept`` is false when the
+    tweet's minute had already closed.  Counting the kept rows per user and
+    minute gives ``tweet_minute_counts_bounded`` exactly.  The prior maximum
+    comes from the chunked prefix scan, so no task holds the whole feed.
+    """
+    t = _minute_watermarks(spark, tables_dir, delay_seconds)
+    return t.select("seq", "user_id", "created_at", "window_start", "window_end", "watermark_ts", "kept")
+
+
 def stream_minute_counts_by_batch(spark: SparkSession, tables_dir: str, delay_seconds: int = 10) -> DataFrame:
     """Final result of the hourly micro-batch form: a batch's watermark comes from earlier batches only.
 
