@@ -81,6 +81,13 @@ def test_idle_flush_counts_every_tweet_once(spark, tables):
     assert never.where("closed_by_clock").count() == 0
 
 
+@pytest.mark.parametrize("buckets", [1, 2, 7])
+def test_top_tags_two_stage_rank_does_not_depend_on_buckets(spark, tables, buckets):
+    want = tweets.top_tags_hourly(spark, tables)
+    got = tweets.top_tags_hourly(spark, tables, buckets=buckets)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_watermark_trace_accounts_for_the_bounded_minute_counts(spark, tables):
     trace = tweets.tweet_watermark_trace(spark, tables)
     assert trace.count() == tweets_parsed(spark, tables).count()

@@ -130,12 +130,24 @@ def epoch_millis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.select("seq", epoch_millis("created_at").alias("created_at_ms"), epoch_millis("arrival_ts").alias("arrival_ms"))
 
 
-def top_tags_hourly(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The k most used tags in every event-time hour; ties broken by tag in code-point order."""
+def top_tags_hourly(spark: SparkSession, tables_dir: str, k: int = 10, buckets: int = 64) -> DataFrame:
+    """The k most used tags in every event-time hour; ties broken by tag in code-point order.
+
+    Ranking is two-stage so that a busy hour's whole tag vocabulary never sits
+    in one task: tags are first ranked inside (hour, hash bucket of the tag)
+    and only each bucket's k best survive; the final rank per hour then sees at
+    most ``buckets * k`` rows.  (uses desc, tag asc) is a total order and each
+    tag belongs to one bucket, so the hour's top k are always among the
+    survivors and the result is exact.
+    """
     t = tweets_parsed(spark, tables_dir).select(floor_time("created_at", HOUR).alias("hour_start"), F.explode("tags").alias("tag"))
     uses = t.groupBy("hour_start", "tag").agg(F.count(F.lit(1)).alias("uses"))
-    rank = F.row_number().over(Window.partitionBy("hour_start").orderBy(F.desc("uses"), F.asc("tag")))
-    return uses.withColumn("tag_rank", rank).where(F.col("tag_rank") <= k).select("hour_start", "tag_rank", "tag", "uses")
+    order = (F.desc("uses"), F.asc("tag"))
+    bucket = F.pmod(F.xxhash64("tag"), F.lit(buckets))
+    local = Window.partitionBy("hour_start", "__bucket").orderBy(*order)
+    best = uses.withColumn("__bucket", bucket).withColumn("__r", F.row_number().over(local)).where(F.col("__r") <= k)
+    rank = F.row_number().over(Window.partitionBy("hour_start").orderBy(*order))
+    return best.withColumn("tag_rank", rank).where(F.col("tag_rank") <= k).select("hour_start", "tag_rank", "tag", "uses")
 
 
 def tweet_user_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 60, bucket_seconds: int = 300) -> DataFrame:
