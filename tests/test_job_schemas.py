@@ -19,6 +19,7 @@ DECLARED = {
     "persons_sessions_all": "session_start timestamp, session_end timestamp, person_count bigint, first_names string, last_names string, age_sum bigint",
     "persons_tumbling_by_age": "age int, window_start timestamp, window_end timestamp, person_count bigint, first_names string, last_names string",
     "land_text_lines": "seq bigint, source_id bigint, source_name string, batch_id bigint, arrival_ts timestamp, line string",
+    "text_feed_health": "source_id bigint, source_name string, arrival_day date, lines bigint, deliveries bigint, redelivered bigint, lost_payloads bigint, blank_lines bigint, chars bigint, longest int",
     "text_transform_fanout": "branch string, seq bigint, pos int, value string",
     "split_words": "seq bigint, pos int, word string",
     "longest_line_per_prefix": "seq bigint, prefix string, winner_seq bigint, line string, length int",

@@ -34,6 +34,7 @@ JOBS: dict[str, Job] = {
     "person_feed_health": persons.person_feed_health,
     # text lines
     "land_text_lines": texts.land_text_lines,
+    "text_feed_health": texts.text_feed_health,
     "receipt_messages": texts.receipt_messages,
     "text_transform_fanout": texts.text_transform_fanout,
     "route_by_first_token": texts.route_by_first_token,

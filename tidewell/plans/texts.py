@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewell.functions.text import capitalize_first, chars_except, prefix, space_words
-from tidewell.functions.time import MICROS, floor_time, marker_time
+from tidewell.functions.time import MICROS, floor_time, marker_time, utc_day
 from tidewell.operators.prefix import MAX, SUM, Running, running
 from tidewell.operators.routing import route_by_token
 from tidewell.operators.watermarks import is_late
@@ -209,3 +209,48 @@ def stream_punctuated_length_sums(spark: SparkSession, tables_dir: str) -> DataF
     wm = per_batch.select("batch_id", F.max("batch_marker").over(earlier).alias("watermark_ts"))
     kept = lines.join(wm, "batch_id", "left").where(~is_late("window_end", "watermark_ts"))
     return kept.groupBy("window_start", "window_end").agg(F.sum(F.length("line")).cast("bigint").alias("length_sum"))
+
+
+# ---------------------------------------------------------------- feed health
+
+BLANK_LINE = r"^[ \t\r\n]*$"  # empty, or only spaces, tabs, carriage returns and line feeds
+
+
+def text_feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily delivery report per text socket: what arrived, what was repeated and what was empty.
+
+    ``lines`` counts every delivered row, ``deliveries`` distinct seq,
+    ``redelivered`` the extra copies and ``lost_payloads`` deliveries without a
+    line.  Over the deliveries, ``blank_lines`` counts lines with nothing but
+    spaces, tabs or line breaks, ``chars`` sums line lengths (code points) and
+    ``longest`` is the longest line.  Each row is reduced to a few numbers
+    before any shuffle, copies are folded per seq (partially, spread by seq),
+    then summed per source and day, so no long line or busy source crosses
+    the network whole.
+    """
+    feed = read_table(spark, tables_dir, TEXT_FEED).select(
+        "source_id", utc_day("arrival_ts").alias("arrival_day"), "seq",
+        F.col("line").isNull().alias("lost"),
+        F.col("line").rlike(BLANK_LINE).alias("blank"),
+        F.length("line").alias("length"),
+    )
+    per_seq = feed.groupBy("source_id", "arrival_day", "seq").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.first("lost").alias("lost"),
+        F.first("blank").alias("blank"),
+        F.first("length").alias("length"),
+    )
+    daily = per_seq.groupBy("source_id", "arrival_day").agg(
+        F.sum("copies").alias("lines"),
+        F.count(F.lit(1)).alias("deliveries"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("redelivered"),
+        F.count(F.when(F.col("lost"), 1)).alias("lost_payloads"),
+        F.count(F.when(F.col("blank"), 1)).alias("blank_lines"),
+        F.sum("length").cast("bigint").alias("chars"),
+        F.max("length").alias("longest"),
+    )
+    out = daily.join(source_names(spark, tables_dir).select("source_id", "source_name"), "source_id", "left")
+    return out.select(
+        "source_id", "source_name", "arrival_day", "lines", "deliveries", "redelivered", "lost_payloads",
+        "blank_lines", "chars", "longest",
+    )
