@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewell.functions.time import utc_day
-from tidewell.plans import outputs, persons, texts, tweets
+from tests.compare import diff, duck, duck_rows, spark_rows
+from tidewell.plans import outputs, persons, reference_sql, texts, tweets
 from tidewell.plans.jobs import JOBS
 from tidewell.sources.tweets import tweets_parsed
 
@@ -81,6 +82,15 @@ def test_idle_flush_counts_every_tweet_once(spark, tables):
     assert never.where("closed_by_clock").count() == 0
 
 
+def test_idle_flush_with_a_short_allowance_matches_its_statement(spark, tables):
+    # the reference statement is written for one hour of idle allowance; restate it for one minute
+    sql = reference_sql.statement("idle_flush_hourly_counts").replace("INTERVAL 3600 SECOND", "INTERVAL 60 SECOND")
+    out = tweets.idle_flush_hourly_counts(spark, tables, idle_seconds=60)
+    got, want = spark_rows(out), duck_rows(duck(tables), sql)
+    assert got == want, diff(got, want)
+    assert out.where("closed_by_clock").count() > 0
+
+
 @pytest.mark.parametrize("buckets", [1, 2, 7])
 def test_top_tags_two_stage_rank_does_not_depend_on_buckets(spark, tables, buckets):
     want = tweets.top_tags_hourly(spark, tables)
