@@ -98,6 +98,13 @@ def test_top_tags_two_stage_rank_does_not_depend_on_buckets(spark, tables, bucke
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+@pytest.mark.parametrize("buckets", [1, 5])
+def test_top_tags_daily_salting_does_not_change_the_result(spark, tables, buckets):
+    want = tweets.approx_top_tags_daily(spark, tables)
+    got = tweets.approx_top_tags_daily(spark, tables, buckets=buckets)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_watermark_trace_accounts_for_the_bounded_minute_counts(spark, tables):
     trace = tweets.tweet_watermark_trace(spark, tables)
     assert trace.count() == tweets_parsed(spark, tables).count()

@@ -198,16 +198,25 @@ def approx_hourly_distinct_users(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
-def approx_top_tags_daily(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+def approx_top_tags_daily(
+    spark: SparkSession, tables_dir: str, min_share: float = 0.01, buckets: int = 64
+) -> DataFrame:
     """Tags with at least ``min_share`` of a UTC day's tag uses, with their use counts.
 
     Counts come from a partially aggregated (day, tag) count, which is exact;
-    the day totals are a one-row-per-day table joined back.
+    the day totals are a one-row-per-day table joined back.  The join is
+    salted: each tag falls in a hash bucket and the totals are repeated once
+    per bucket, so a busy day's tags are joined by ``buckets`` tasks rather
+    than one, whether or not the totals end up broadcast.
     """
     t = tweets_parsed(spark, tables_dir).select(utc_day("created_at").alias("event_day"), F.explode("tags").alias("tag"))
     uses = t.groupBy("event_day", "tag").agg(F.count(F.lit(1)).alias("uses"))
-    totals = uses.groupBy("event_day").agg(F.sum("uses").alias("total"))
-    out = uses.join(totals, "event_day").where(F.col("uses") >= F.col("total") * F.lit(min_share))
+    # the bucket's not-null check is stated before the branches split, so both
+    # sides read the same partial count and share its shuffle
+    keyed = uses.withColumn("__bucket", F.pmod(F.xxhash64("tag"), F.lit(buckets)).cast("int")).where(F.col("__bucket").isNotNull())
+    totals = keyed.groupBy("event_day").agg(F.sum("uses").alias("total"))
+    salted = totals.select("event_day", "total", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("__bucket"))
+    out = keyed.join(salted, ["event_day", "__bucket"]).where(F.col("uses") >= F.col("total") * F.lit(min_share))
     return out.select("event_day", "tag", F.col("uses").cast("double").alias("uses"))
 
 
