@@ -25,15 +25,18 @@ FORMAT_TABLES = {"person_line": PERSON_FEED, "text_line": TEXT_FEED, "tweet_csv"
 MAX_REGISTRY_ROWS = 10_000
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read a feed table, spreading it over the cluster when the files give too few tasks.
 
     Large inputs split into many scan tasks by themselves.  A small table stored
     as one row group would be read, and parsed, by a single task; when the scan
     has fewer partitions than the session's default parallelism, its rows are
     spread round-robin first (column pruning and filters still reach the scan).
+    ``spread=False`` reads the table as it is, for lookup tables of a few rows.
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    if not spread:
+        return df
     try:
         parallelism = spark.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()
@@ -74,7 +77,8 @@ class Source:
 
 
 def registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, FEED_SOURCES)
+    """The source registry, a lookup table of a few rows: read without spreading it."""
+    return read_table(spark, tables_dir, FEED_SOURCES, spread=False)
 
 
 def load_registry(spark: SparkSession, tables_dir: str) -> dict[int, Source]:
