@@ -126,7 +126,10 @@ def running(
     earlier = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*part, *[_window_agg(m, earlier).alias(_c(m)) for m in measures])
 
-    rows = base.join(carry, on=part, how="left")
+    # The rows are already hash-partitioned by (keys, chunk), so a shuffle join
+    # moves only the carry table, whose size grows with keys x chunks (and, for
+    # concatenations, with each key's whole chain): it is never broadcast.
+    rows = base.join(carry.hint("shuffle_hash"), on=part, how="left")
     out_cols = []
     for m in measures:
         upto = -1 if not m.inclusive else 0
