@@ -53,6 +53,17 @@ def test_running_drops_copies_of_a_seq(spark):
     assert sorted((r.seq, r.n) for r in out.collect()) == [(1, 1), (2, 2), (3, 3)]
 
 
+def test_carry_is_joined_by_shuffle_not_broadcast(spark):
+    # the carry table grows with keys x chunks, so it must never be broadcast, however small it looks
+    rows = [(i, f"k{i % 3}", i // 4, i % 5, "n") for i in range(40)]
+    df = spark.createDataFrame(rows, "seq bigint, key string, chunk bigint, v int, name string")
+    out = running(df, ["key"], "seq", "chunk", [Running("chain", CONCAT, F.col("name"), sep="-")])
+    out.collect()
+    final = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ShuffledHashJoin" in final
+    assert "BroadcastHashJoin" not in final and "BroadcastExchange" not in final
+
+
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 40), st.integers(0, 9)), max_size=60), st.integers(2, 4))
 def test_count_trigger_fires_floor_rows_over_n(spark, spec, n):
