@@ -163,3 +163,45 @@ def test_no_single_partition_over_raw_rows(spark, tables, name):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert not [e for e in _single_partition_exchanges(plan) if _raw_paths_under(e)]
+
+
+def test_text_feed_health_against_a_replay(spark, tmp_path):
+    import datetime as dt
+    import re
+
+    day1, day2 = dt.datetime(2026, 3, 2, 10), dt.datetime(2026, 3, 3, 23, 59)
+    # made-up socket lines for the test: copies, a lost payload, blank and odd-space lines, emoji
+    feed = [
+        (1, 3, day1, "hello world"), (1, 3, day1, "hello world"),
+        (2, 3, day1, "\t \r"), (3, 3, day1, None), (4, 3, day1, ""),
+        (5, 4, day1, "ǆß 😀"),
+        (6, 4, day2, " x "), (6, 4, day2, " x "), (6, 4, day2, " x "),
+        (7, 3, day2, "　"),
+    ]
+    rows = [(seq, src, seq // 4, ts + dt.timedelta(seconds=seq), line) for seq, src, ts, line in feed]
+    spark.createDataFrame(rows, "seq bigint, source_id bigint, batch_id bigint, arrival_ts timestamp, line string") \
+        .write.parquet(str(tmp_path / "text_feed.parquet"))
+    spark.createDataFrame([(3, "lines-a", 9001), (4, "lines-b", 9002)], "source_id bigint, source_name string, port int") \
+        .write.parquet(str(tmp_path / "feed_sources.parquet"))
+
+    want = {}
+    copies = {}
+    for seq, src, ts, line in feed:
+        copies[seq] = copies.get(seq, 0) + 1
+    for seq, src, ts, line in {r[0]: r for r in feed}.values():
+        day = (ts + dt.timedelta(seconds=seq)).date()
+        w = want.setdefault((src, day), [0, 0, 0, 0, 0, 0, None])
+        w[0] += copies[seq]
+        w[1] += 1
+        w[2] += copies[seq] - 1
+        w[3] += line is None
+        w[4] += line is not None and re.fullmatch(r"[ \t\r\n]*", line) is not None
+        if line is not None:
+            w[5] += len(line)
+            w[6] = len(line) if w[6] is None else max(w[6], len(line))
+
+    out = texts.text_feed_health(spark, str(tmp_path)).collect()
+    got = {(r.source_id, r.arrival_day): [r.lines, r.deliveries, r.redelivered, r.lost_payloads, r.blank_lines, r.chars, r.longest]
+           for r in out}
+    assert got == want
+    assert {r.source_name for r in out} == {"lines-a", "lines-b"}
