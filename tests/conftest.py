@@ -7,8 +7,10 @@ from tidewell.session import local_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    return local_session(cores=8, shuffle_partitions=8, app="tidewell-tests")
+def spark(tmp_path_factory):
+    session = local_session(cores=8, shuffle_partitions=8, app="tidewell-tests")
+    session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
+    return session
 
 
 @pytest.fixture(scope="session")

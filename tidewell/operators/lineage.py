@@ -1,11 +1,13 @@
-"""Materializing an intermediate result that several branches of a plan read.
+"""Materializing an intermediate result that several steps read.
 
 Spark recomputes a DataFrame for every branch that reads it unless the
 branches happen to share an identical shuffle.  ``materialize`` writes the
-result once with ``checkpoint()`` to the folder the session names as its
-checkpoint directory (a shared, reliable folder on a cluster), which also cuts
-the lineage so a lost executor does not replay the whole plan.  Without a
-configured folder the DataFrame is returned as it is and simply recomputed.
+result once with ``checkpoint()``, which also cuts the lineage, so a lost
+executor does not replay the whole plan.
+
+The files go to the folder that ``spark.checkpoint.dir`` names.  Where a
+session names none, they go below its warehouse, which a cluster's machines
+share as well.
 """
 
 from __future__ import annotations
@@ -13,22 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def checkpoint_dir(df: DataFrame) -> str | None:
-    """The session's checkpoint folder, or None when none is configured or it cannot be read."""
-    spark = df.sparkSession
-    try:
-        return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    except Exception:
-        return None
-
-
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and read it back, when a folder is configured."""
-    folder = checkpoint_dir(df)
-    if folder is None:
-        return df
-    context = df.sparkSession.sparkContext
+    """Write ``df`` once to the session's checkpoint folder and read it back."""
+    spark = df.sparkSession
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        # the folder was named in the configuration only; register it with the context
-        context.setCheckpointDir(folder)
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        context.setCheckpointDir(folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
     return df.checkpoint(eager=True)

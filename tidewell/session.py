@@ -7,7 +7,6 @@ settings that are missing, so they are safe to call on a configured session.
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -29,18 +28,4 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tidew
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(spark)
     return spark
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a scratch one only when none is set.
-
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is.
-    """
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    scratch = tempfile.mkdtemp(prefix="tidewell-checkpoints-")
-    spark.sparkContext.setCheckpointDir(scratch)
-    return scratch
