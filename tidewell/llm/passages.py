@@ -43,7 +43,9 @@ PER_GROUP = 16 << 20
 
 BASE = 0x9E3779B97F4A7C15
 REPEATED, OPEN, UNDECIDED = 1, 2, 3
-#: Packed columns of a row between the steps: documents with their numbers of spans, and the spans.
+#: Bytes of a packed key, start and length, and of a phrase's and a window's entry.
+KEY, START, SPAN, PHRASE_ENTRY, WINDOW_ENTRY = 4, 4, 2, 6, 4
+#: A row between the steps: documents with their numbers of spans, and the spans' packed columns.
 PACKED = "bucket int, state int, doc_ids binary, counts binary, keys binary, entries binary, starts binary, lengths binary"
 
 
@@ -112,7 +114,8 @@ def windows(data: np.ndarray, length: int, starts: np.ndarray, lengths: np.ndarr
     wanted = _covered(len(data), starts, lengths)
     for at, part in _blocks(data, length):
         hashes, found = Hashes(part, length).all(length), np.flatnonzero(wanted[at : at + len(part) - length + 1])
-        yield hashes[found], hashes[found], found + at, np.ones(len(found), dtype=np.int64)
+        # half of the hash is the key and half chooses the bucket, so the entry is hashed anew
+        yield hashes[found], _mixed(hashes[found]), found + at, np.ones(len(found), dtype=np.int64)
 
 
 def _covered(n: int, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -149,25 +152,29 @@ def settle(keys: np.ndarray, entries: np.ndarray, docs: np.ndarray, last: bool)
     return out
 
 
-def _planes(values: np.ndarray, kind: str) -> bytes:
-    """All first bytes, then all second ones, and so on: small numbers compress well."""
-    return np.ascontiguousarray(values, dtype=kind).view(np.uint8).reshape(len(values), -1).T.tobytes()
+def _planes(values: np.ndarray, width: int) -> bytes:
+    """The ``width`` lowest bytes: all first ones, then all second ones, and so on, so small numbers compress well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
-def _from_planes(data: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+def _from_planes(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(-1, n)
+    out = np.zeros((n, 8), np.uint8)
+    out[:, : len(planes)] = planes.T
+    return out.view("<u8").ravel()
 
 
-def _pack(bucket: int, state: int, docs: np.ndarray, *columns: np.ndarray) -> tuple:
+def _pack(bucket: int, state: int, entry_bytes: int, docs: np.ndarray, *columns: np.ndarray) -> tuple:
     """A row of spans that are in the order of their documents."""
     first = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
     counts = np.diff(np.append(first, len(docs))).astype("<u4")
     keys, entries, starts, lengths = columns
-    hashes = (keys.astype("<u4").tobytes(), entries.astype("<u8").tobytes()) if state == UNDECIDED else (b"", b"")
-    return bucket, state, docs[first].tobytes(), counts.tobytes(), *hashes, _planes(starts, "<u4"), _planes(lengths, "<u2")
+    hashes = (_planes(keys, KEY), _planes(entries, entry_bytes)) if state == UNDECIDED else (b"", b"")
+    spans = _planes(starts, START), _planes(lengths, SPAN)
+    return bucket, state, docs[first].tobytes(), counts.tobytes(), *hashes, *spans
 
 
-def _hand_on(found: list[tuple[np.ndarray, ...]], buckets: int) -> Iterator[tuple]:
+def _hand_on(found: list[tuple[np.ndarray, ...]], buckets: int, entry_bytes: int) -> Iterator[tuple]:
     """Settle what one task's documents tell, and send undecided spans to where their keys meet."""
     if not found:
         return
@@ -179,7 +186,8 @@ def _hand_on(found: list[tuple[np.ndarray, ...]], buckets: int) -> Iterator[tupl
     order = np.lexsort((state, bucket))
     cuts = np.flatnonzero(np.diff(bucket[order] * 4 + state[order])) + 1
     for part in np.split(order, cuts):
-        yield _pack(int(bucket[part[0]]), int(state[part[0]]), *(x[part] for x in (docs, keys, entries, starts, lengths)))
+        first = int(bucket[part[0]]), int(state[part[0]])
+        yield _pack(*first, entry_bytes, *(x[part] for x in (docs, keys, entries, starts, lengths)))
 
 
 def _frame(rows: list[tuple]) -> pa.RecordBatch:
@@ -194,9 +202,9 @@ def _meet(table: pa.Table) -> pa.Table:
     undecided: list[tuple[np.ndarray, ...]] = []
     for row in table.to_pylist():
         docs = np.repeat(np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["counts"], "<u4"))
-        spans = _from_planes(row["starts"], "<u4"), _from_planes(row["lengths"], "<u2")
+        keys, entries, *spans = (_from_planes(row[c], len(docs)) for c in ("keys", "entries", "starts", "lengths"))
         if row["state"] == UNDECIDED:
-            undecided.append((docs, np.frombuffer(row["keys"], "<u4"), np.frombuffer(row["entries"], "<u8"), *spans))
+            undecided.append((docs, keys, entries, *spans))
         else:
             out.append((np.full(len(docs), row["state"], np.int8), docs, *spans))
     if undecided:
@@ -219,7 +227,7 @@ def _decided(packed: DataFrame) -> DataFrame:
     """Per document, its repeated and its open spans."""
     met = packed.groupBy("bucket").applyInArrow(_meet, "doc_id long, state int, spans binary")
     spans = lambda state: F.collect_list(F.when(F.col("state") == state, F.col("spans")))
-    return materialize(met.groupBy("doc_id").agg(spans(REPEATED).alias("repeated"), spans(OPEN).alias("open")))
+    return met.groupBy("doc_id").agg(spans(REPEATED).alias("repeated"), spans(OPEN).alias("open"))
 
 
 def _spans(parts: list[bytes] | None) -> tuple[np.ndarray, np.ndarray]:
@@ -243,7 +251,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     from others.  Rows that repeat a doc_id are one document; if their texts
     differ, each loses the places that any of them loses.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").cast("binary").alias("text"))
+    rows = docs.select("doc_id", text_or_empty("text").cast("binary").alias("text"))
     known = rows.where("doc_id is not null")
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-size // PER_GROUP))
@@ -254,7 +262,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 for columns in phrases(np.frombuffer(text.as_buffer(), np.uint8), length):
                     found.append((np.full(len(columns[0]), doc), *columns))
-            yield _frame(list(_hand_on(found, buckets)))
+            yield _frame(list(_hand_on(found, buckets, PHRASE_ENTRY)))
 
     def look_closer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -262,7 +270,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             for doc, text, spans in zip(batch["doc_id"].to_pylist(), batch["text"], batch["open"].to_pylist()):
                 for columns in windows(np.frombuffer(text.as_buffer(), np.uint8), length, *_spans(spans)):
                     found.append((np.full(len(columns[0]), doc), *columns))
-            yield _frame(list(_hand_on(found, buckets)))
+            yield _frame(list(_hand_on(found, buckets, WINDOW_ENTRY)))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -277,11 +285,14 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             columns = [pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 5, kinds)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    first = _decided(known.mapInArrow(parse, PACKED))
+    first = materialize(_decided(known.mapInArrow(parse, PACKED)))
+    # both joins shuffle the texts alike, so Spark does it once
     unclear = known.join(first.where(F.size("open") > 0).select("doc_id", "open"), "doc_id")
     second = _decided(unclear.mapInArrow(look_closer, PACKED))
-    marked = rows.join(first.select("doc_id", F.col("repeated").alias("whole")), "doc_id", "left").join(
-        second.select("doc_id", F.col("repeated").alias("single")), "doc_id", "left"
+    marked = (
+        known.join(first.select("doc_id", F.col("repeated").alias("whole")), "doc_id", "left")
+        .join(second.select("doc_id", F.col("repeated").alias("single")), "doc_id", "left")
+        .unionByName(rows.where("doc_id is null"), allowMissingColumns=True)
     )
     return marked.mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
