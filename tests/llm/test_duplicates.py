@@ -109,7 +109,6 @@ def test_repeated_passages(spark, texts, length):
 
 def test_phrases_of_texts_longer_than_a_block(texts, monkeypatch):
     monkeypatch.setattr(passages, "BLOCK", 64)
-    monkeypatch.setattr(passages, "LONGEST", 16)
     found = []
     for i, t in texts:
         for _, _, starts, lengths in passages.phrases(np.frombuffer((t or "").encode(), np.uint8), 50):

@@ -34,8 +34,6 @@ LENGTH = 50
 TRIGGER = 20
 #: Windows of a text that are parsed at once: bounds the memory of a very long text.
 BLOCK = 1 << 19
-#: Longest phrase; a periodic text could have longer ones, and these are cut.
-LONGEST = 1 << 15
 #: Phrases with one trigger that a task hands on; where it has more, all further ones are open.
 HANDED_ON = 8
 #: Bytes of text for each group of phrases that is sorted in one task.
@@ -43,8 +41,8 @@ PER_GROUP = 16 << 20
 
 BASE = 0x9E3779B97F4A7C15
 REPEATED, OPEN, UNDECIDED = 1, 2, 3
-#: Bytes of a packed key, start and length, and of a phrase's and a window's entry.
-KEY, START, SPAN, PHRASE_ENTRY, WINDOW_ENTRY = 4, 4, 2, 6, 4
+#: Bytes of a packed key, entry, and start or length.
+KEY, ENTRY, START = 4, 6, 4
 #: A row between the steps: documents with their numbers of spans, and the spans' packed columns.
 PACKED = "bucket int, state int, doc_ids binary, counts binary, keys binary, entries binary, starts binary, lengths binary"
 
@@ -87,9 +85,11 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - width + span], values[width - span :]) if width > span else values
 
 
-def _blocks(data: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
+def _parse(data: np.ndarray, length: int, trigger: int) -> Iterator[tuple[int, Hashes, np.ndarray]]:
+    """Blocks of a text: where each begins, its hashes, and the trigger of each of its windows."""
     for at in range(0, len(data) - length + 1, BLOCK):
-        yield at, data[at : at + BLOCK + length - 1]
+        hashes = Hashes(data[at : at + BLOCK + length - 1], length)
+        yield at, hashes, _least(hashes.all(trigger), length - trigger + 1)
 
 
 def phrases(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -97,25 +97,21 @@ def phrases(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
 
     A phrase is a run of window starts whose windows have the same trigger.
     """
-    for at, part in _blocks(data, length):
-        hashes = Hashes(part, length)
-        trigger = min(TRIGGER, length)
-        least = _least(hashes.all(trigger), length - trigger + 1)
-        starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
-        ends = np.append(starts[1:], len(least))
-        if (ends - starts).max() > LONGEST:
-            starts = np.union1d(starts, np.arange(0, len(least), LONGEST))
-            ends = np.append(starts[1:], len(least))
-        yield least[starts], hashes.at(starts, ends + length - 1), starts + at, ends - starts
+    for at, hashes, triggers in _parse(data, length, min(TRIGGER, length)):
+        starts = np.concatenate([[0], np.flatnonzero(triggers[1:] != triggers[:-1]) + 1])
+        ends = np.append(starts[1:], len(triggers))
+        yield triggers[starts], hashes.at(starts, ends + length - 1), starts + at, ends - starts
 
 
 def windows(data: np.ndarray, length: int, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """The same for the single windows that begin in the given spans."""
+    """The same for the single windows that begin in the given spans.
+
+    Longer triggers keep neighbours together and still spread texts that share a short string.
+    """
     wanted = _covered(len(data), starts, lengths)
-    for at, part in _blocks(data, length):
-        hashes, found = Hashes(part, length).all(length), np.flatnonzero(wanted[at : at + len(part) - length + 1])
-        # half of the hash is the key and half chooses the bucket, so the entry is hashed anew
-        yield hashes[found], _mixed(hashes[found]), found + at, np.ones(len(found), dtype=np.int64)
+    for at, hashes, triggers in _parse(data, length, length * 4 // 5):
+        found = np.flatnonzero(wanted[at : at + len(triggers)])
+        yield triggers[found], hashes.all(length)[found], found + at, np.ones(len(found), dtype=np.int64)
 
 
 def _covered(n: int, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -126,12 +122,11 @@ def _covered(n: int, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
-def settle(keys: np.ndarray, entries: np.ndarray, docs: np.ndarray, last: bool) -> np.ndarray:
+def settle(keys: np.ndarray, entries: np.ndarray, docs: np.ndarray, several: int | None) -> np.ndarray:
     """State of each span: repeated if a smaller document has the same entry.
 
-    Other spans are open if their key has several entries; where this is not the
-    last word (``last``), only those beyond the first ``HANDED_ON`` entries are,
-    and the rest are undecided.  0 stands for spans that no other document has.
+    Other spans are undecided.  Where a key has more than ``several`` entries,
+    those beyond them are open instead, since other texts may share a part of them.
     """
     if not len(keys):
         return np.zeros(0, dtype=np.int8)
@@ -139,19 +134,25 @@ def settle(keys: np.ndarray, entries: np.ndarray, docs: np.ndarray, last: bool)
     k, e, d = keys[order], entries[order], docs[order]
     new_key = np.append(True, k[1:] != k[:-1])
     new_entry = new_key | np.append(True, e[1:] != e[:-1])
-    entry, at = np.cumsum(new_entry) - 1, np.flatnonzero(new_key)
-    state = np.where(last, 0, UNDECIDED) * np.ones(len(k), dtype=np.int8)
-    if last:
-        several = np.add.reduceat(new_entry.astype(np.int64), at) > 1
-        state[several[np.cumsum(new_key) - 1]] = OPEN
-    else:
-        state[entry - entry[at][np.cumsum(new_key) - 1] >= HANDED_ON] = OPEN
+    entry, state = np.cumsum(new_entry) - 1, np.full(len(k), UNDECIDED, dtype=np.int8)
+    if several is not None:
+        state[entry - entry[new_key][np.cumsum(new_key) - 1] >= several] = OPEN
     state[d > np.minimum.reduceat(d, np.flatnonzero(new_entry))[entry]] = REPEATED
     out = np.empty_like(state)
     out[order] = state
     return out
 
 
+def _shared_keys(keys: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    """Which spans have a key that another entry has as well."""
+    order = np.argsort(keys, kind="stable")
+    first = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
+    differs = np.minimum.reduceat(entries[order], first) < np.maximum.reduceat(entries[order], first)
+    out = np.empty(len(keys), dtype=bool)
+    out[order] = np.repeat(differs, np.diff(np.append(first, len(keys))))
+    return out
+
+
 def _planes(values: np.ndarray, width: int) -> bytes:
     """The ``width`` lowest bytes: all first ones, then all second ones, and so on, so small numbers compress well."""
     return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
@@ -164,30 +165,60 @@ def _from_planes(data: bytes, n: int) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-def _pack(bucket: int, state: int, entry_bytes: int, docs: np.ndarray, *columns: np.ndarray) -> tuple:
-    """A row of spans that are in the order of their documents."""
-    first = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
-    counts = np.diff(np.append(first, len(docs))).astype("<u4")
-    keys, entries, starts, lengths = columns
-    hashes = (_planes(keys, KEY), _planes(entries, entry_bytes)) if state == UNDECIDED else (b"", b"")
-    spans = _planes(starts, START), _planes(lengths, SPAN)
-    return bucket, state, docs[first].tobytes(), counts.tobytes(), *hashes, *spans
+def _runs(docs: np.ndarray, keys: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Where spans begin that do not just continue the one before."""
+    goes_on = (docs[1:] == docs[:-1]) & (keys[1:] == keys[:-1]) & (starts[1:] == starts[:-1] + lengths[:-1])
+    return np.flatnonzero(np.append(True, ~goes_on))
 
 
-def _hand_on(found: list[tuple[np.ndarray, ...]], buckets: int, entry_bytes: int) -> Iterator[tuple]:
+def _pack(bucket: int, state: int, docs: np.ndarray, *columns: np.ndarray) -> tuple:
+    """A row of spans in the order of their places.  Windows next to each other make one span with many entries."""
+    keys, entries, starts, lengths = columns
+    if state != UNDECIDED:
+        keys, entries = np.zeros_like(keys), entries[:0]
+    # phrases have one entry each; merged, they could no longer be told apart
+    if state != UNDECIDED or lengths.max() == 1:
+        run = _runs(docs, keys, starts, lengths)
+        docs, keys, starts, lengths = docs[run], keys[run], starts[run], np.add.reduceat(lengths, run)
+    first = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
+    counts = np.diff(np.append(first, len(docs))).astype("<u4")
+    hashes = (_planes(keys, KEY), _planes(entries, ENTRY)) if state == UNDECIDED else (b"", b"")
+    return bucket, state, docs[first].tobytes(), counts.tobytes(), *hashes, _planes(starts, START), _planes(lengths, START)
+
+
+def _unpack(row: dict) -> tuple[np.ndarray, ...]:
+    """``docs, keys, entries, starts, lengths`` as they were packed; settled spans have no keys or entries."""
+    docs = np.repeat(np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["counts"], "<u4"))
+    starts, lengths = (_from_planes(row[c], len(docs)).astype(np.int64) for c in ("starts", "lengths"))
+    if row["state"] != UNDECIDED:
+        return docs, starts[:0], starts[:0], starts, lengths
+    keys = _from_planes(row["keys"], len(docs))
+    entries = _from_planes(row["entries"], len(row["entries"]) // ENTRY)
+    if len(entries) > len(docs):
+        within = np.arange(len(entries)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        docs, keys, starts = (np.repeat(x, lengths) for x in (docs, keys, starts))
+        starts, lengths = starts + within, np.ones_like(starts)
+    return docs, keys, entries, starts, lengths
+
+
+def _hand_on(found: list[tuple[np.ndarray, ...]], buckets: int, several: int | None) -> Iterator[tuple]:
     """Settle what one task's documents tell, and send undecided spans to where their keys meet."""
     if not found:
         return
     docs, keys, entries, starts, lengths = (np.concatenate(x) for x in zip(*found))
-    state = settle(keys, entries, docs, last=False)
+    state = settle(keys, entries, docs, several)
     bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
     # what is settled already only passes through, spread over all buckets
     bucket = np.where(state == UNDECIDED, bucket, docs % buckets)
+    yield from _split(bucket, state, docs, keys, entries, starts, lengths)
+
+
+def _split(bucket: np.ndarray, state: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
+    """A packed row for each bucket and state."""
     order = np.lexsort((state, bucket))
-    cuts = np.flatnonzero(np.diff(bucket[order] * 4 + state[order])) + 1
-    for part in np.split(order, cuts):
-        first = int(bucket[part[0]]), int(state[part[0]])
-        yield _pack(*first, entry_bytes, *(x[part] for x in (docs, keys, entries, starts, lengths)))
+    cuts = np.flatnonzero((np.diff(bucket[order]) != 0) | (np.diff(state[order]) != 0)) + 1
+    for part in np.split(order, cuts) if len(order) else []:
+        yield _pack(int(bucket[part[0]]), int(state[part[0]]), *(x[part] for x in columns))
 
 
 def _frame(rows: list[tuple]) -> pa.RecordBatch:
@@ -196,43 +227,53 @@ def _frame(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 8, kinds)], names)
 
 
-def _meet(table: pa.Table) -> pa.Table:
-    """Decide the spans of one bucket: ``doc_id, repeated, open`` with the spans packed."""
-    out: list[tuple] = []
-    undecided: list[tuple[np.ndarray, ...]] = []
+def _meet(table: pa.Table, buckets: int, look_closer: bool) -> pa.Table:
+    """Decide the spans whose keys fall into one bucket, and send them on to their documents."""
+    rows = table.to_pylist()
+    out = [(np.full(len(x[0]), r["state"], np.int8), x[0], *x[3:]) for r in rows if r["state"] != UNDECIDED for x in [_unpack(r)]]
+    if undecided := [_unpack(r) for r in rows if r["state"] == UNDECIDED]:
+        docs, keys, entries, starts, lengths = (np.concatenate(x) for x in zip(*undecided))
+        state = settle(keys, entries, docs, None)
+        if look_closer:
+            state[(state == UNDECIDED) & _shared_keys(keys, entries)] = OPEN
+        out.append(tuple(x[state != UNDECIDED] for x in (state, docs, starts, lengths)))
+    state, docs, starts, lengths = (np.concatenate(x) for x in zip(*out))
+    order = np.lexsort((starts, docs))
+    state, docs, starts, lengths = (x[order] for x in (state, docs, starts, lengths))
+    none = np.zeros(len(docs), np.uint64)
+    return pa.Table.from_batches([_frame(list(_split(docs % buckets, state, docs, none, none, starts, lengths)))])
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """``doc_id, repeated, open``: each document's spans, those next to each other as one."""
+    found: dict[int, dict[int, list[np.ndarray]]] = {}
     for row in table.to_pylist():
-        docs = np.repeat(np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["counts"], "<u4"))
-        keys, entries, *spans = (_from_planes(row[c], len(docs)) for c in ("keys", "entries", "starts", "lengths"))
-        if row["state"] == UNDECIDED:
-            undecided.append((docs, keys, entries, *spans))
-        else:
-            out.append((np.full(len(docs), row["state"], np.int8), docs, *spans))
-    if undecided:
-        docs, keys, entries, *spans = (np.concatenate(x) for x in zip(*undecided))
-        state = settle(keys, entries, docs, last=True)
-        out.append(tuple(x[state > 0] for x in (state, docs, *spans)))
-    state, docs, starts, lengths = (np.concatenate(x) for x in zip(*out)) if out else [np.zeros(0, np.int64)] * 4
-    order = np.lexsort((state, docs))
-    spans = np.column_stack([starts, lengths]).astype("<u4")[order]
-    ids, state = docs[order], state[order]
-    cuts = np.flatnonzero((np.diff(ids) != 0) | (np.diff(state) != 0)) + 1
-    first = np.append(0, cuts)[: len(ids)]
-    parts = [x.tobytes() for x in np.split(spans, cuts)][: len(first)]
-    return pa.table(
-        {"doc_id": pa.array(ids[first], pa.int64()), "state": pa.array(state[first], pa.int32()), "spans": pa.array(parts, pa.binary())}
-    )
+        docs, _, _, starts, lengths = _unpack(row)
+        first = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
+        for doc, part in zip(docs[first].tolist(), np.split(np.column_stack([starts, lengths]), first[1:])):
+            found.setdefault(doc, {REPEATED: [], OPEN: []})[row["state"]].append(part)
+
+    def merged(parts: list[np.ndarray]) -> bytes | None:
+        if not parts:
+            return None
+        spans = np.concatenate(parts)
+        starts, lengths = spans[np.argsort(spans[:, 0], kind="stable")].T
+        run = _runs(starts * 0, starts * 0, starts, lengths)
+        return np.column_stack([starts[run], np.add.reduceat(lengths, run)]).astype("<u4").tobytes()
+
+    columns = [pa.array([merged(x[s]) for x in found.values()], pa.binary()) for s in (REPEATED, OPEN)]
+    return pa.table([pa.array(list(found), pa.int64()), *columns], ["doc_id", "repeated", "open"])
 
 
-def _decided(packed: DataFrame) -> DataFrame:
+def _decided(packed: DataFrame, buckets: int, look_closer: bool) -> DataFrame:
     """Per document, its repeated and its open spans."""
-    met = packed.groupBy("bucket").applyInArrow(_meet, "doc_id long, state int, spans binary")
-    spans = lambda state: F.collect_list(F.when(F.col("state") == state, F.col("spans")))
-    return met.groupBy("doc_id").agg(spans(REPEATED).alias("repeated"), spans(OPEN).alias("open"))
+    met = packed.groupBy("bucket").applyInArrow(lambda table: _meet(table, buckets, look_closer), PACKED)
+    return met.groupBy("bucket").applyInArrow(_by_document, "doc_id long, repeated binary, open binary")
 
 
-def _spans(parts: list[bytes] | None) -> tuple[np.ndarray, np.ndarray]:
-    both = np.frombuffer(b"".join(parts or []), "<u4").reshape(-1, 2).astype(np.int64)
-    return both[:, 0], both[:, 1]
+def _spans(packed: bytes | None) -> np.ndarray:
+    """Starts and lengths."""
+    return np.frombuffer(packed or b"", "<u4").reshape(-1, 2).astype(np.int64).T
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -262,7 +303,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 for columns in phrases(np.frombuffer(text.as_buffer(), np.uint8), length):
                     found.append((np.full(len(columns[0]), doc), *columns))
-            yield _frame(list(_hand_on(found, buckets, PHRASE_ENTRY)))
+            yield _frame(list(_hand_on(found, buckets, HANDED_ON)))
 
     def look_closer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -270,13 +311,13 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             for doc, text, spans in zip(batch["doc_id"].to_pylist(), batch["text"], batch["open"].to_pylist()):
                 for columns in windows(np.frombuffer(text.as_buffer(), np.uint8), length, *_spans(spans)):
                     found.append((np.full(len(columns[0]), doc), *columns))
-            yield _frame(list(_hand_on(found, buckets, WINDOW_ENTRY)))
+            yield _frame(list(_hand_on(found, buckets, None)))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for doc, text, *spans in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "whole", "single"))):
-                starts, lengths = _spans([*(spans[0] or []), *(spans[1] or [])])
+                starts, lengths = np.hstack([_spans(x) for x in spans])
                 gone = _covered(len(text), starts, lengths + length - 1)
                 runs = int((gone[1:] & ~gone[:-1]).sum() + gone[:1].sum())
                 kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if runs else text
@@ -285,10 +326,10 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             columns = [pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 5, kinds)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    first = materialize(_decided(known.mapInArrow(parse, PACKED)))
+    first = materialize(_decided(known.mapInArrow(parse, PACKED), buckets, True))
     # both joins shuffle the texts alike, so Spark does it once
-    unclear = known.join(first.where(F.size("open") > 0).select("doc_id", "open"), "doc_id")
-    second = _decided(unclear.mapInArrow(look_closer, PACKED))
+    unclear = known.join(first.where(F.col("open").isNotNull()).select("doc_id", "open"), "doc_id")
+    second = _decided(unclear.mapInArrow(look_closer, PACKED), buckets, False)
     marked = (
         known.join(first.select("doc_id", F.col("repeated").alias("whole")), "doc_id", "left")
         .join(second.select("doc_id", F.col("repeated").alias("single")), "doc_id", "left")
