@@ -123,7 +123,7 @@ def fit(examples: list[tuple[np.ndarray, int]], rounds: int = 150, rate: float =
     return LineField(point[:width].astype(np.float32), point[width:].reshape(2, 2))
 
 
-def train(docs: DataFrame, labels: DataFrame, per_label: int = 1500) -> LineField | None:
+def train(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -> LineField | None:
     """Learn from ``docs`` (``doc_id, text``) with ``labels`` (``doc_id, quality``), at most ``per_label`` of each label.
 
     Returns None unless there are documents of both labels.

@@ -12,7 +12,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFr
     ``docs`` has ``doc_id, text`` and ``labels`` has ``doc_id, label``, of which
     there should be a handful of values.  Only ids and labels are ranked, by a hash
     of the id; the chosen ones, whose number is bounded, are broadcast to the
-    texts.  Rows without text, label or doc_id are left out.
+    texts.  Up to 1000 per label, Spark drops all others before it shuffles.  Rows without text, label or doc_id are left out.
     """
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
