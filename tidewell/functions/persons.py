@@ -55,7 +55,7 @@ def parse_person(line: Column | str) -> Column:
     :func:`parse_persons`, which computes every intermediate value once.
     """
     line = col(line)
-    fields = F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
+    fields = F.split(F.rtrim(line, F.lit(",")), ",", -1)
     first = trim_control(F.get(fields, 0))
     last = trim_control(F.get(fields, 1))
     age = unicode_int(trim_control(F.get(fields, 2)))
@@ -92,7 +92,7 @@ def parse_persons(df: DataFrame, line: str = "line") -> DataFrame:
     keep = [c for c in df.columns if c != line]
     fields = "__fields"
     s1 = df.select(*keep, F.col(line).isNull().alias("__null"),
-                   F.split(F.regexp_replace(F.col(line), r",+\z", ""), ",", -1).alias(fields))
+                   F.split(F.rtrim(F.col(line), F.lit(",")), ",", -1).alias(fields))
     s2 = s1.select(
         *keep, "__null", F.size(fields).alias("__n"),
         trim_control(F.get(F.col(fields), 0)).alias("__f1"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java's String.trim removes every character from U+0000 to U+0020 at both ends.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_EDGE_CONTROL = "".join(map(chr, range(0x21)))
 
 
 def col(c: Column | str) -> Column:
@@ -19,7 +19,7 @@ def col(c: Column | str) -> Column:
 
 def trim_control(c: Column | str) -> Column:
     """Strip leading and trailing characters U+0000 to U+0020 (Java ``trim``)."""
-    return F.regexp_replace(col(c), _EDGE_CONTROL, "")
+    return F.btrim(col(c), F.lit(_EDGE_CONTROL))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -39,15 +39,16 @@ def chars_except(c: Column | str, keep: list[str]) -> Column:
 
 
 def capitalize_first(c: Column | str) -> Column:
-    """Upper-case the first code point when its upper case is a single character.
+    """Upper-case the first code point when its upper or title case is a single character.
 
     ``'hELLO wORLD'`` becomes ``'HELLO wORLD'``; ``'ß'`` stays (its upper case is
     two letters) and ``'ǆ'`` becomes ``'Ǆ'``.  The rest of the line is unchanged.
     """
     c = col(c)
     first = F.substring(c, 1, 1)
-    upper = F.upper(first)
-    return F.concat(F.when(F.length(upper) == 1, upper).otherwise(first), F.substr(c, F.lit(2)))
+    upper, title = F.upper(first), F.initcap(first)
+    single = F.when(F.length(upper) == 1, upper).when(F.length(title) == 1, title).otherwise(first)
+    return F.concat(single, F.substr(c, F.lit(2)))
 
 
 def space_words(c: Column | str) -> Column:
@@ -58,7 +59,7 @@ def space_words(c: Column | str) -> Column:
     """
     c = col(c)
     return F.when(c.rlike(r"^ +\z"), F.array().cast("array<string>")).otherwise(
-        F.split(F.regexp_replace(c, r" +\z", ""), " ", -1)
+        F.split(F.rtrim(c), " ", -1)
     )
 
 

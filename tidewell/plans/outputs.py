@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.plans import persons, texts
+from tidewell.plans import tweets as tweet_jobs
 from tidewell.sources import tweets
 from tidewell.sources.sinks import log_rows, to_callback, write_by, write_lines
 
@@ -78,6 +79,12 @@ def longest_line_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.select("seq", F.format_string("Longest line for prefix '%s' after %d: %s (%d)", "prefix", "seq", "line", "length").alias("message"))
 
 
+def out_of_order_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One log line per tweet whose time is earlier than the latest time seen before it."""
+    t = tweet_jobs.out_of_order_tweets(spark, tables_dir)
+    return t.select("seq", F.format_string("Tweet %d of %s is out of order", "seq", F.col("created_at").cast("string")).alias("message"))
+
+
 def log_messages(df: DataFrame, logger_name: str = "tidewell") -> None:
     """Send a message DataFrame (column ``message``) to the executors' logs."""
     log_rows(df, "message", logger_name)

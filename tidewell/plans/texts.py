@@ -139,8 +139,9 @@ def prefix_longest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_length_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total code-point length of the lines received in each 10-second window of ingestion time."""
-    lines = windowed(distinct_lines(spark, tables_dir), "arrival_ts", "10 seconds")
-    return lines.groupBy("window_start", "window_end").agg(F.sum(F.length("line")).cast("bigint").alias("length_sum"))
+    lengths = text_lines(spark, tables_dir).select("seq", "arrival_ts", F.length("line").alias("length"))
+    rows = windowed(distinct_deliveries(lengths), "arrival_ts", "10 seconds")
+    return rows.groupBy("window_start", "window_end").agg(F.sum("length").cast("bigint").alias("length_sum"))
 
 
 # ---------------------------------------------------------------- punctuated watermark
@@ -203,12 +204,13 @@ def stream_punctuated_length_sums(spark: SparkSession, tables_dir: str) -> DataF
     Markers in the same batch never make each other's rows late.  The per-batch
     watermark table has one row per landing batch.
     """
-    lines = windowed(distinct_deliveries(clock_lines(spark, tables_dir)), "arrival_ts", "10 seconds")
+    lengths = clock_lines(spark, tables_dir).select("seq", "batch_id", "arrival_ts", "marker_ts", F.length("line").alias("length"))
+    lines = windowed(distinct_deliveries(lengths), "arrival_ts", "10 seconds")
     per_batch = lines.groupBy("batch_id").agg(F.max("marker_ts").alias("batch_marker"))
     earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     wm = per_batch.select("batch_id", F.max("batch_marker").over(earlier).alias("watermark_ts"))
     kept = lines.join(wm, "batch_id", "left").where(~is_late("window_end", "watermark_ts"))
-    return kept.groupBy("window_start", "window_end").agg(F.sum(F.length("line")).cast("bigint").alias("length_sum"))
+    return kept.groupBy("window_start", "window_end").agg(F.sum("length").cast("bigint").alias("length_sum"))
 
 
 # ---------------------------------------------------------------- feed health

@@ -24,18 +24,26 @@ def split_fields(line: Column | str, delimiter: str, quote: str | None = None) -
         return F.split(line, d, -1)
     q = re.escape(quote)
     token = rf"(?:^|(?<={d}))(?:{q}[^{q}]*{q}(?={d}|\z)|[^{d}]*)"
-    enclosed = rf"^{q}[^{q}]*{q}\z"
+    enclosed = rf"(?s)^{q}.*{q}\z"
     raw = F.regexp_extract_all(line, F.lit(token), 0)
     return F.transform(
         raw, lambda x: F.when(x.rlike(enclosed), x.substr(F.lit(2), F.length(x) - 2)).otherwise(x)
     )
 
 
+def by_value(settings: dict[int, object]) -> dict[object, list[int]]:
+    """The ids that share each setting."""
+    out: dict[object, list[int]] = {}
+    for sid, setting in settings.items():
+        out.setdefault(setting, []).append(sid)
+    return out
+
+
 def split_by_setting(line: Column | str, source_id: Column | str, settings: dict[int, tuple[str, str | None]]) -> Column:
     """Fields of each line under the settings of its source, ``{source_id: (delimiter, quote)}``."""
     source_id = col(source_id)
     out = None
-    for sid, (delimiter, quote) in sorted(settings.items()):
+    for (delimiter, quote), ids in by_value(settings).items():
         branch = split_fields(line, delimiter, quote)
-        out = F.when(source_id == sid, branch) if out is None else out.when(source_id == sid, branch)
+        out = F.when(source_id.isin(ids), branch) if out is None else out.when(source_id.isin(ids), branch)
     return out if out is not None else F.lit(None).cast("array<string>")

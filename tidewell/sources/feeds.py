@@ -21,31 +21,10 @@ FEED_SOURCES = "feed_sources"
 # record_format of a registered source -> the feed table holding its rows
 FORMAT_TABLES = {"person_line": PERSON_FEED, "text_line": TEXT_FEED, "tweet_csv": TWEET_FEED}
 
-# The registry is a handful of rows; refuse to pull anything larger to the driver.
-MAX_REGISTRY_ROWS = 10_000
 
-
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read a feed table, spreading it over the cluster when the files give too few tasks.
-
-    Large inputs split into many scan tasks by themselves.  A small table stored
-    as one row group would be read, and parsed, by a single task; when the scan
-    has fewer partitions than the session's default parallelism, its rows are
-    spread round-robin first (column pruning and filters still reach the scan).
-    ``spread=False`` reads the table as it is, for lookup tables of a few rows.
-    """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    if not spread:
-        return df
-    try:
-        parallelism = spark.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without RDD access (Spark Connect) read the table as it is
-        return df
-    if partitions < parallelism:
-        df = df.repartition(parallelism)
-    return df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A feed table or the registry."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def distinct_deliveries(df: DataFrame, along: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -77,15 +56,12 @@ class Source:
 
 
 def registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The source registry, a lookup table of a few rows: read without spreading it."""
-    return read_table(spark, tables_dir, FEED_SOURCES, spread=False)
+    """The source registry."""
+    return read_table(spark, tables_dir, FEED_SOURCES)
 
 
 def load_registry(spark: SparkSession, tables_dir: str) -> dict[int, Source]:
     """The source registry as Python settings, used to build per-source expressions."""
-    rows = registry(spark, tables_dir).limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError(f"{FEED_SOURCES} has more than {MAX_REGISTRY_ROWS} rows; it is meant to be a small registry")
     return {
         r.source_id: Source(
             source_id=r.source_id,
@@ -100,13 +76,10 @@ def load_registry(spark: SparkSession, tables_dir: str) -> dict[int, Source]:
             lenient=bool(r.lenient),
             field_names=tuple(r.field_names or ()),
         )
-        for r in rows
+        for r in registry(spark, tables_dir).collect()
     }
 
 
 def source_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``source_id, source_name, port`` of the registry, broadcast once its size is checked."""
-    names = registry(spark, tables_dir).select("source_id", "source_name", "port")
-    if names.limit(MAX_REGISTRY_ROWS + 1).count() <= MAX_REGISTRY_ROWS:
-        return F.broadcast(names)
-    return names
+    """``source_id, source_name, port`` of the registry."""
+    return registry(spark, tables_dir).select("source_id", "source_name", "port")

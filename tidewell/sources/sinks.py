@@ -44,6 +44,9 @@ def log_rows(df: DataFrame, message: str, logger_name: str = "tidewell") -> None
         import logging
 
         log = logging.getLogger(logger_name)
+        log.setLevel(logging.INFO)
+        if not log.hasHandlers():  # a worker has none; its standard error goes to the executor's log
+            log.addHandler(logging.StreamHandler())
         for r in rows:
             log.info(r[message])
 

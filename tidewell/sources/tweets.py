@@ -6,8 +6,9 @@ Every ``tweet_feed`` row is exactly one of:
 * ``tweet``       three fields whose second is a real ``yyyy-MM-dd HH:mm:ss`` time (UTC);
 * ``quarantine``  anything else, with reason ``field_count`` or ``bad_time``.
 
-Per-source settings come from the registry and become one ``CASE`` over
-``source_id``, so every regular expression is a literal Spark compiles once.
+Per-source settings come from the registry and become one ``CASE`` with a branch
+for each different setting, however many sources share it, so every regular
+expression is a literal Spark compiles once.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.functions.time import event_time
-from tidewell.sources.delimited import split_by_setting
+from tidewell.sources.delimited import by_value, split_by_setting
 from tidewell.sources.feeds import TWEET_FEED, Source, load_registry, read_table
 
 SKIPPED, TWEET, QUARANTINE = "skipped", "tweet", "quarantine"
@@ -26,14 +27,13 @@ TWEET_COLUMNS = ["seq", "source_id", "file_name", "line_no", "arrival_ts", "user
 
 def _is_skipped(sources: dict[int, Source]) -> F.Column:
     cond = F.lit(False)
-    for s in sources.values():
-        this = F.col("source_id") == s.source_id
+    for (skip_header, comment_prefix), ids in by_value({i: (s.skip_header, s.comment_prefix) for i, s in sources.items()}).items():
         rule = F.lit(False)
-        if s.skip_header:
+        if skip_header:
             rule = rule | (F.col("line_no") == 1)
-        if s.comment_prefix:
-            rule = rule | F.col("line").startswith(s.comment_prefix)
-        cond = cond | (this & rule)
+        if comment_prefix:
+            rule = rule | F.col("line").startswith(comment_prefix)
+        cond = cond | (F.col("source_id").isin(ids) & rule)
     return cond
 
 
@@ -52,8 +52,8 @@ def classify(feed: DataFrame, sources: dict[int, Source]) -> DataFrame:
         sid: (s.field_delimiter or ",", s.quote_char) for sid, s in sources.items() if s.record_format == "tweet_csv"
     }
     want = F.lit(3)
-    for sid, src in sources.items():
-        want = F.when(F.col("source_id") == sid, F.lit(len(src.field_names) or 3)).otherwise(want)
+    for fields, ids in by_value({i: len(s.field_names) or 3 for i, s in sources.items()}).items():
+        want = F.when(F.col("source_id").isin(ids), F.lit(fields)).otherwise(want)
     keep = feed.columns
     s1 = feed.select(*keep, split_by_setting("line", "source_id", settings).alias("__fields"), want.alias("__want"),
                      _is_skipped(sources).alias("__skipped"))

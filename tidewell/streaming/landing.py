@@ -12,9 +12,10 @@ def land_lines(lines: DataFrame, sources: DataFrame, out: str, checkpoint: str,
 
     ``lines`` should already be free of redelivered copies
     (:func:`tidewell.streaming.sources.drop_redeliveries`).  A text file has no
-    way to hold a null payload, so lost payloads are not written.
+    way to hold a null payload, so lost payloads are not written.  Lines of a
+    source that the registry lacks go to Spark's folder for null names.
     """
-    named = lines.join(F.broadcast(sources.select("source_id", "source_name")), "source_id")
+    named = lines.join(sources.select("source_id", "source_name"), "source_id", "left")
     text = named.where(F.col("line").isNotNull()).select(F.col("line").alias("value"), "source_name")
     writer = text.writeStream.format("text").partitionBy("source_name").option("checkpointLocation", checkpoint).option("path", out)
     if trigger:

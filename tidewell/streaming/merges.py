@@ -18,25 +18,19 @@ from pyspark.sql.streaming import StreamingQuery
 VERSION = "version"
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    try:
-        files = spark.read.parquet(table).inputFiles()
-    except Exception:
-        return []
-    found = set()
-    for f in files:
-        for part in f.split("/"):
-            if part.startswith(f"{VERSION}="):
-                found.add(int(part.split("=", 1)[1]))
-    return sorted(found)
+def read_version(spark: SparkSession, table: str, version: int) -> DataFrame | None:
+    """One version of a snapshot table; None before version 0.
+
+    A version that cannot be read is an error: going on without it would lose
+    every key that the current batch doesn't hold.
+    """
+    return None if version < 0 else spark.read.parquet(f"{table}/{VERSION}={version}")
 
 
-def read_snapshot(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """The latest version of a snapshot table (optionally the latest one older than ``before``)."""
-    versions = [v for v in _versions(spark, table) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table}/{VERSION}={versions[-1]}")
+def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
+    """The latest version of a snapshot table."""
+    latest = spark.read.parquet(table).select(F.max(VERSION)).first()[0]
+    return read_version(spark, table, latest)
 
 
 def merge_best_by_key(
@@ -53,7 +47,7 @@ def merge_best_by_key(
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch.select(key, best().alias("b"))
-        previous = read_snapshot(spark, table, before=batch_id)
+        previous = read_version(spark, table, batch_id - 1)
         if previous is not None:
             fresh = fresh.unionByName(previous.select(key, best().alias("b")))
         merged = fresh.groupBy(key).agg(F.max("b").alias("b")).select(key, *[F.col(f"b.{c}").alias(c) for c in columns if c != key])

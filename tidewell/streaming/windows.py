@@ -5,7 +5,7 @@ previous micro-batch (so that stateful operators can be chained).  These jobs
 need the stricter rule "a batch's watermark comes from every earlier batch",
 so they carry it themselves inside ``foreachBatch``:
 
-1. read the carried maximum from ``<state>/batch=<id>`` folders of earlier batches;
+1. read the carried maximum from the ``<state>/batch=<id>`` folder of the batch before;
 2. drop rows whose window ended at or before ``carried - delay``;
 3. write the batch's partial aggregates to ``<out>/batch=<id>``;
 4. write the batch's new maximum and its dropped-row count to ``<state>/batch=<id>``.
@@ -28,11 +28,8 @@ from tidewell.operators.windows import windowed
 
 
 def _carried(spark: SparkSession, state: str, batch_id: int):
-    try:
-        prior = spark.read.parquet(state).where(F.col("batch") < batch_id)
-    except Exception:
-        return None
-    return prior.agg(F.max("latest")).first()[0]
+    """The latest time over all earlier batches; the folder of the batch before must be readable."""
+    return spark.read.parquet(f"{state}/batch={batch_id - 1}").first()["latest"] if batch_id else None
 
 
 def carried_watermark_sink(
@@ -54,15 +51,15 @@ def carried_watermark_sink(
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         latest = _carried(spark, state, batch_id)
-        if latest is None:
-            kept, dropped = batch, 0
-        else:
-            wm = F.timestamp_micros(F.unix_micros(F.lit(latest)) - F.lit(delay_seconds * 1_000_000))
-            late = F.col("window_end") <= wm
-            dropped = batch.where(late).count()
-            kept = batch.where(~late)
-        aggregate(kept).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        newest = batch.agg(F.max(event_col)).first()[0]
+        batch.persist()
+        try:
+            late = F.lit(False)
+            if latest is not None:
+                late = F.col("window_end") <= F.timestamp_micros(F.unix_micros(F.lit(latest)) - F.lit(delay_seconds * 1_000_000))
+            aggregate(batch.where(~late)).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+            newest, dropped = batch.agg(F.max(event_col), F.count(F.when(late, 1))).first()
+        finally:
+            batch.unpersist()
         moved = max([x for x in (latest, newest) if x is not None], default=None)
         spark.createDataFrame([(moved, dropped)], "latest timestamp, dropped_late bigint").write.mode("overwrite").parquet(
             f"{state}/batch={batch_id}"
