@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewell.functions.time import utc_day
-from tests.compare import diff, duck, duck_rows, spark_rows
-from tidewell.plans import outputs, persons, reference_sql, texts, tweets
+from tests.feeds import at, write_feeds
+from tidewell.plans import outputs, persons, texts, tweets
 from tidewell.plans.jobs import JOBS
 from tidewell.sources.tweets import tweets_parsed
 
@@ -75,20 +75,29 @@ def test_quantiles_are_exact_ranks(spark, tables):
 
 def test_idle_flush_counts_every_tweet_once(spark, tables):
     out = tweets.idle_flush_hourly_counts(spark, tables)
-    total = out.agg(F.sum("tweet_count") + F.sum("dropped")).first()[0]
-    assert total == tweets_parsed(spark, tables).count()
-    # without the idle allowance the clock never closes an hour
-    never = tweets.idle_flush_hourly_counts(spark, tables, idle_seconds=10**9)
-    assert never.where("closed_by_clock").count() == 0
-
-
-def test_idle_flush_with_a_short_allowance_matches_its_statement(spark, tables):
-    # the reference statement is written for one hour of idle allowance; restate it for one minute
-    sql = reference_sql.statement("idle_flush_hourly_counts").replace("INTERVAL 3600 SECOND", "INTERVAL 60 SECOND")
-    out = tweets.idle_flush_hourly_counts(spark, tables, idle_seconds=60)
-    got, want = spark_rows(out), duck_rows(duck(tables), sql)
-    assert got == want, diff(got, want)
-    assert out.where("closed_by_clock").count() > 0
+    counted = out.groupBy("user_id", "hour_start").agg(F.sum("tweet_count").alias("n"))
+    hourly = tweets.tweet_hourly_user_counts(spark, tables).select("user_id", "hour_start", "tweet_count")
+    assert counted.exceptAll(hourly).count() == 0 and hourly.exceptAll(counted).count() == 0
+    assert {r.closed_by for r in out.select("closed_by").distinct().collect()} == {"idle", "watermark", "late"}
+
+
+def test_idle_flush_closes_hours_of_quiet_users(spark, tmp_path):
+    # made-up tweets: (arrival second, user, time)
+    sent = [
+        (10, "ann", "00:00:10"), (20, "ann", "00:00:20"),  # then quiet for over 15 minutes
+        (2000, "ann", "00:33:20"), (2900, "ann", "00:48:20"),  # back in the same hour, 15 minutes apart
+        (3500, "bo", "00:58:20"), (3609, "cy", "01:00:09"), (3611, "cy", "01:00:11"),  # the last one closes the hour
+        (3700, "bo", "00:59:00"),
+    ]
+    folder = write_feeds(spark, tmp_path, tweets=[(i, 6, s, f"{u},2026-03-02 {t},#a") for i, (s, u, t) in enumerate(sent)])
+    out = tweets.idle_flush_hourly_counts(spark, folder)
+    start = int(at(0).timestamp())
+    second = lambda c: F.unix_timestamp(c) - start
+    found = out.select("user_id", second("hour_start"), "tweet_count", second("first_arrival"), second("closed_at"), "closed_by")
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("ann", 0, 2, 10, 920, "idle"), ("ann", 0, 2, 2000, 3611, "watermark"),
+        ("bo", 0, 1, 3500, 3611, "watermark"), ("bo", 0, 1, 3700, 3700, "late"), ("cy", 3600, 2, 3609, 4511, "idle"),
+    ]
 
 
 @pytest.mark.parametrize("buckets", [1, 2, 7])

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from tidewell.operators.windows import windowed
+
 
 def vectorized(fn: Callable[[pd.Series], pd.Series], return_type: str) -> Callable[[Column], Column]:
     """A reusable scalar transform or predicate over whole Arrow batches."""
@@ -79,3 +81,24 @@ def evict_then_fold(
     rows = F.sort_array(F.collect_list(F.struct(F.col(order).alias("__order"), *[F.col(v) for v in values])))
     kept = F.filter(rows, keep)
     return F.when(F.size(kept) > 0, F.aggregate(kept, zero, step))
+
+
+Evictor = Callable[[Column, Column, Column, Column], Column]
+
+
+def evict_windows(df: DataFrame, keys: list[str], ts: str, size: str, order: str, values: list[str], evictor: Evictor) -> DataFrame:
+    """Tumbling windows of ``ts`` per key, after a user's evictor has seen each whole window.
+
+    ``evictor(rows, count, start, end)`` gets the window's rows as an array of
+    structs (``order``, ``ts`` and ``values``, in ``order``), their number and the
+    window's bounds, and returns the array of rows that stay.  The result has the
+    keys, ``window_start``, ``window_end``, ``kept`` (the rows that stay) and
+    ``evicted`` (the ``order`` values of the others).  A window's rows meet in one
+    task, so pass the few values that the job needs, not whole lines.
+    """
+    fields = list(dict.fromkeys([order, ts, *values]))
+    groups = windowed(df.select(*keys, *[c for c in fields if c not in keys]), ts, size).groupBy(*keys, "window_start", "window_end")
+    full = groups.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("rows"))
+    kept = full.select("*", evictor(F.col("rows"), F.size("rows"), F.col("window_start"), F.col("window_end")).alias("kept"))
+    evicted = F.array_except(F.col("rows").getField(order), F.col("kept").getField(order))
+    return kept.select(*keys, "window_start", "window_end", "kept", evicted.alias("evicted"))

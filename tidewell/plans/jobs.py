@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.plans import feeds, persons, texts, tweets
 from tidewell.sources import tweets as tweet_sources
+from tidewell.streaming import tables
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -72,4 +73,13 @@ JOBS: dict[str, Job] = {
     "approx_hourly_distinct_users": tweets.approx_hourly_distinct_users,
     "tweet_file_report": tweets.tweet_file_report,
     "approx_top_tags_daily": tweets.approx_top_tags_daily,
+    # repairs, audits and streamed tables
+    "person_rejects_repaired": persons.person_rejects_repaired,
+    "family_spellings": persons.family_spellings,
+    "length_sums_without_longest": texts.length_sums_without_longest,
+    "source_silences": feeds.source_silences,
+    "tweet_champions_hourly": tweets.tweet_champions_hourly,
+    "text_lines_landed_stream": tables.text_lines_landed,
+    "word_counts": tables.word_counts,
+    "tweets_deduplicated": tables.tweets_deduplicated,
 }

@@ -7,12 +7,14 @@ without the placeholder person, one row per arrival ``seq``.  A family is a
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewell.functions.persons import is_placeholder, parse_persons
+from tidewell.functions.text import trim_control
 from tidewell.functions.time import floor_time, utc_day
 from tidewell.operators.prefix import CONCAT, MAX, MIN, SUM, Running, running
 from tidewell.operators.sessions import sessionize
@@ -41,12 +43,34 @@ def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw line (null when the payload was lost) so it can be inspected or
     replayed.  Only the failing rows reach the copy-removing ``distinct``.
     """
+    return distinct_deliveries(_rejected_with_copies(spark, tables_dir))
+
+
+def _rejected_with_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = read_table(spark, tables_dir, PERSON_FEED).select("seq", "source_id", "batch_id", "arrival_ts", "line")
     checked = parse_persons(feed.withColumn("raw_line", F.col("line")))
-    checked = checked.where(F.col("error").isNotNull()).select(
+    return checked.where(F.col("error").isNotNull()).select(
         "seq", "source_id", "batch_id", "arrival_ts", F.col("raw_line").alias("line"), "error"
     )
-    return distinct_deliveries(checked)
+
+
+def mend_separators(line: Column) -> Column:
+    """Semicolons become commas; a line without either is cut at its runs of spaces."""
+    commas = F.replace(line, F.lit(";"), F.lit(","))
+    return F.when(commas.contains(","), commas).otherwise(F.regexp_replace(trim_control(commas), " +", ","))
+
+
+def person_rejects_repaired(
+    spark: SparkSession, tables_dir: str, repair: Callable[[Column], Column] = mend_separators
+) -> DataFrame:
+    """Rejected lines that pass the person checks once ``repair`` has mended them.
+
+    ``repair`` maps the raw line to the line to check again.  Lines that fail a
+    second time, lost payloads and the placeholder person give no row.
+    """
+    rejected = _rejected_with_copies(spark, tables_dir).select("seq", "source_id", "arrival_ts", repair(F.col("line")).alias("line"))
+    mended = parse_persons(rejected).where(F.col("error").isNull() & ~is_placeholder("first_name", "last_name", "age"))
+    return distinct_deliveries(mended.select("seq", "source_id", "arrival_ts", "first_name", "last_name", "age"))
 
 
 def valid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,8 +187,18 @@ def persons_tumbling_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def persons_tumbling_offset_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chain of all persons per one-hour window starting ten minutes past the hour."""
-    return _window_chains(spark, tables_dir, [], "1 hour", "1 hour", "10 minutes")
+    """Chain of all persons per one-hour window starting ten minutes past the hour.
+
+    Each minute is chained first, so no task sorts the rows of a whole hour.
+    """
+    minutes = _window_chains(spark, tables_dir, [], "1 minute").withColumnRenamed("window_start", "minute").drop("window_end")
+    hours = windowed(minutes, "minute", "1 hour", "1 hour", "10 minutes").groupBy("window_start", "window_end")
+    return hours.agg(
+        F.sum("person_count").alias("person_count"),
+        ordered_concat("first_names", "minute").alias("first_names"),
+        ordered_concat("last_names", "minute").alias("last_names"),
+        F.sum("age_sum").alias("age_sum"),
+    )
 
 
 def persons_sliding_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,6 +325,20 @@ def approx_family_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def family_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Family names that differ only in case, each with its persons and the commonest spelling.
+
+    Every family job counts such spellings as separate families.  On equal
+    numbers the main spelling is the first in code-point order.
+    """
+    once = valid_lines(spark, tables_dir).select("last_name", "seq").distinct()
+    spellings = once.groupBy("last_name").agg(F.count(F.lit(1)).alias("persons")).withColumn("folded", F.upper("last_name"))
+    main = spellings.groupBy("folded").agg(
+        F.count(F.lit(1)).alias("spellings"), F.min(F.struct(-F.col("persons"), F.col("last_name"))).getField("last_name").alias("main_spelling")
+    )
+    return spellings.join(main.where("spellings > 1"), "folded").select("last_name", "persons", "main_spelling")
+
+
 def person_feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily delivery report per person source: what arrived, what was repeated and what was usable.
 

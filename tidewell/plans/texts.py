@@ -3,13 +3,14 @@ ingestion-time sums and the punctuated (marker-driven) watermark of the clock fe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewell.functions.text import capitalize_first, chars_except, prefix, space_words
 from tidewell.functions.time import MICROS, floor_time, marker_time, utc_day
 from tidewell.operators.prefix import MAX, SUM, Running, running
 from tidewell.operators.routing import route_by_token
+from tidewell.operators.udfs import Evictor, evict_windows
 from tidewell.operators.watermarks import is_late
 from tidewell.operators.windows import windowed
 from tidewell.sources.feeds import TEXT_FEED, distinct_deliveries, load_registry, read_table, source_names
@@ -144,6 +145,29 @@ def ingest_length_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.groupBy("window_start", "window_end").agg(F.sum("length").cast("bigint").alias("length_sum"))
 
 
+def without_longest(rows: Column, count: Column, start: Column, end: Column) -> Column:
+    """Evictor: all of a window's rows but the longest, the first of them on equal length."""
+    longest = F.array_max(F.transform(rows, lambda r: F.struct(r["length"].alias("length"), (-r["seq"]).alias("neg_seq"))))
+    # the outer transform binds the longest row once for the whole filter
+    kept = F.transform(F.array(longest), lambda best: F.filter(rows, lambda r: r["seq"] != -best["neg_seq"]))
+    return F.flatten(kept)
+
+
+def length_sums_without_longest(spark: SparkSession, tables_dir: str, evictor: Evictor = without_longest) -> DataFrame:
+    """Length sums per source and 10-second window of arrival after ``evictor`` took a line out.
+
+    Windows that the evictor empties give no row.
+    """
+    lengths = text_lines(spark, tables_dir).select("seq", "source_id", "arrival_ts", F.length("line").alias("length"))
+    windows = evict_windows(distinct_deliveries(lengths), ["source_id"], "arrival_ts", "10 seconds", "seq", ["length"], evictor)
+    return windows.where(F.size("kept") > 0).select(
+        "source_id", "window_start", "window_end",
+        F.get("evicted", F.lit(0)).alias("evicted_seq"),
+        F.size("kept").cast("bigint").alias("line_count"),
+        F.aggregate(F.col("kept").getField("length"), F.lit(0).cast("bigint"), lambda total, n: total + n).alias("length_sum"),
+    )
+
+
 # ---------------------------------------------------------------- punctuated watermark
 
 

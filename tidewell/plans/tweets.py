@@ -51,6 +51,14 @@ def tweet_best_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best.select("user_id", "b.hour_start", "b.hour_end", "b.tweet_count")
 
 
+def tweet_champions_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The users with the most tweets of every event-time hour; all who share the highest count."""
+    hourly = tweet_hourly_user_counts(spark, tables_dir).select("hour_start", "user_id", "tweet_count")
+    most = hourly.groupBy("hour_start").agg(F.max("tweet_count").alias("tweet_count"))
+    message = F.concat(F.lit("Tweet champion is "), "user_id", F.lit(" with "), F.col("tweet_count").cast("string"), F.lit(" tweets"))
+    return hourly.join(most, ["hour_start", "tweet_count"]).select("hour_start", "user_id", "tweet_count", message.alias("message"))
+
+
 def tweet_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tweets per user per 10-second window of arrival time."""
     t = windowed(tweets_parsed(spark, tables_dir).select("user_id", "arrival_ts"), "arrival_ts", "10 seconds")
@@ -235,26 +243,55 @@ def tweet_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def idle_flush_hourly_counts(
-    spark: SparkSession, tables_dir: str, delay_seconds: int = 10, idle_seconds: int = 3600
+    spark: SparkSession, tables_dir: str, delay_seconds: int = 10, idle_seconds: int = 900
 ) -> DataFrame:
-    """Hourly counts per user where a quiet feed still closes windows.
-
-    The watermark before a tweet is the later of (a) the latest event time of
-    earlier tweets minus the delay and (b) the arrival clock minus
-    ``idle_seconds``: while no data arrives the watermark follows the clock, so
-    an hour closes even if no later tweet pushes it.  A tweet whose hour has
-    closed is dropped; each (user, hour) reports the kept count, the dropped
-    count and whether the hour was closed by the clock rather than by data.
+    """Hourly counts per user whose open hours also close when the user goes quiet.
+
+    An hour closes for everyone when a tweet arrives whose time lies
+    ``delay_seconds`` or more past the hour's end (``closed_by`` is
+    ``watermark``), and for one user when that user sent nothing for more than
+    ``idle_seconds`` (``idle``).  A user who comes back within the hour opens a
+    new count.  Tweets that arrive after the watermark closed their hour are
+    counted apart (``late``), in the hour they belong to.  Every tweet is in
+    exactly one count.  ``closed_at`` is the arrival clock when the count closed.
+
+    A user's tweets are first reduced to counts per hour and slot of
+    ``idle_seconds`` of arrival.  A slot is too short to hold a quiet stretch,
+    so stretches are found among those few rows however busy the user is.
     """
-    t = _with_prior_created(tweets_parsed(spark, tables_dir).select("seq", "user_id", "created_at", "arrival_ts"))
-    by_data = plus_micros("prior_max", -delay_seconds * MICROS["second"])
-    by_clock = plus_micros("arrival_ts", -idle_seconds * MICROS["second"])
-    t = t.select("*", *_hour_bounds("created_at"), F.greatest(by_data, by_clock).alias("watermark_ts"),
-                 by_data.alias("data_wm"))
-    late = is_late("hour_end", "watermark_ts")
-    flushed = late & ~F.coalesce(F.col("hour_end") <= F.col("data_wm"), F.lit(False))
-    return t.groupBy("user_id", "hour_start", "hour_end").agg(
-        F.count(F.when(~late, 1)).alias("tweet_count"),
-        F.count(F.when(late, 1)).alias("dropped"),
-        F.max(flushed).alias("closed_by_clock"),
+    t = tweets_parsed(spark, tables_dir).select("user_id", "created_at", "arrival_ts", *_hour_bounds("created_at"))
+    t = t.join(_hour_closings(t, delay_seconds), "hour_end")
+    late = F.coalesce(F.col("arrival_ts") > F.col("passed_at"), F.lit(False))
+    slot = floor_time("arrival_ts", idle_seconds * MICROS["second"])
+    pieces = t.groupBy("user_id", "hour_start", "hour_end", "passed_at", late.alias("late"), slot.alias("slot")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("arrival_ts").alias("first"), F.max("arrival_ts").alias("last")
+    )
+    in_order = Window.partitionBy("user_id").orderBy("first", "last")
+    before = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    quiet = F.coalesce(F.col("first") > plus_micros(before, idle_seconds * MICROS["second"]), F.lit(False))
+    pieces = pieces.withColumn("quiet", quiet.cast("int"))
+    pieces = pieces.withColumn("stretch", F.sum("quiet").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    pieces = pieces.withColumn("idle_at", plus_micros(F.max("last").over(Window.partitionBy("user_id", "stretch")), idle_seconds * MICROS["second"]))
+    counts = pieces.groupBy("user_id", "hour_start", "hour_end", "passed_at", "late", "stretch", "idle_at").agg(
+        F.sum("n").alias("tweet_count"), F.min("first").alias("first_arrival"), F.max("last").alias("last_arrival")
+    )
+    by_idle = F.col("passed_at").isNull() | (F.col("idle_at") < F.col("passed_at"))
+    return counts.select(
+        "user_id", "hour_start", "hour_end", "tweet_count", "first_arrival",
+        F.when(F.col("late"), F.col("last_arrival")).otherwise(F.least("idle_at", "passed_at")).alias("closed_at"),
+        F.when(F.col("late"), "late").when(by_idle, "idle").otherwise("watermark").alias("closed_by"),
     )
+
+
+def _hour_closings(t: DataFrame, delay_seconds: int) -> DataFrame:
+    """``hour_end`` of every tweet's hour and ``passed_at``, when the watermark reached it (null: never).
+
+    Works on one row per event-time hour: the first arrival that lifts the
+    watermark into each hour, then the earliest of these from an hour on.
+    """
+    reached = floor_time(plus_micros("created_at", -delay_seconds * MICROS["second"]), HOUR)
+    lifts = t.groupBy(reached.alias("hour_end")).agg(F.min("arrival_ts").alias("at"), F.lit(False).alias("wanted"))
+    ends = t.select("hour_end", F.lit(None).cast("timestamp").alias("at"), F.lit(True).alias("wanted")).distinct()
+    hours = lifts.unionByName(ends).groupBy("hour_end").agg(F.min("at").alias("at"), F.max("wanted").alias("wanted"))
+    from_here_on = Window.orderBy(F.desc("hour_end")).rowsBetween(Window.unboundedPreceding, 0)
+    return hours.select("hour_end", F.min("at").over(from_here_on).alias("passed_at"), "wanted").where("wanted").drop("wanted")
