@@ -1,6 +1,9 @@
 """Tables that streams keep up to date: copies across batches, restarts and whole feeds. All lines are made up."""
 
+import pytest
+
 from tests.feeds import FEED, TWEETS, at, write_feeds
+from tidewell.plans.outputs import write_running_max_and_sum
 from tidewell.sources.feeds import load_registry, source_names
 from tidewell.streaming import tables
 from tidewell.streaming.sources import landing_stream
@@ -55,3 +58,21 @@ def test_empty_feeds(spark, tmp_path):
     folder = write_feeds(spark, tmp_path)
     for job in (tables.text_lines_landed, tables.word_counts, tables.tweets_deduplicated):
         assert job(spark, folder).collect() == []
+
+
+def test_a_registered_source_as_a_stream(spark, tmp_path):
+    folder = write_feeds(spark, tmp_path / "tables", texts=[*TEXTS, TEXTS[0]], tweets=SENT)
+    for name, seqs in (("lines", [1, 2, 4, 5, 6, 7, 8, 9]), ("quoted", [3])):
+        writer = tables.source_rows_stream(spark, folder, name).writeStream.option("checkpointLocation", str(tmp_path / f"{name}-progress"))
+        writer.trigger(availableNow=True).start(str(tmp_path / name), format="parquet").awaitTermination()
+        assert sorted(r.seq for r in spark.read.parquet(str(tmp_path / name)).collect()) == seqs
+    with pytest.raises(ValueError, match="nobody"):
+        tables.source_rows_stream(spark, folder, "nobody")
+
+
+def test_running_maximum_and_sum_as_two_outputs(spark, tmp_path):
+    people = [(1, 1, 0, "Ann,Lee,5"), (2, 1, 1, "Bo,Lee,3"), (3, 1, 700, "Cy,Lee,9"), (4, 1, 701, "Di,Ray,1")]
+    write_running_max_and_sum(spark, write_feeds(spark, tmp_path / "tables", persons=people), str(tmp_path / "out"))
+    found = {name: spark.read.parquet(str(tmp_path / "out" / name)).orderBy("seq").collect() for name in ("max", "sum")}
+    assert [(r.last_name, r.first_name, r.max_age) for r in found["max"]] == [("Lee", "Ann", 5), ("Lee", "Ann", 5), ("Lee", "Ann", 9), ("Ray", "Di", 1)]
+    assert [r.age_sum for r in found["sum"]] == [5, 8, 17, 1]

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewell.operators.lineage import materialize
 from tidewell.plans import persons, texts
 from tidewell.plans import tweets as tweet_jobs
 from tidewell.sources import tweets
@@ -34,6 +35,13 @@ def write_eviction_messages(spark: SparkSession, tables_dir: str, out: str) -> N
     write_lines(persons.family_eviction_sums(spark, tables_dir), "message", out)
 
 
+def write_running_max_and_sum(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """The families' running highest ages to ``<out>/max`` and age sums to ``<out>/sum``, from one read of the feed."""
+    both = materialize(persons.family_running_max_and_sum(spark, tables_dir))
+    both.drop("age_sum").write.parquet(f"{out}/max")
+    both.drop("max_age").write.parquet(f"{out}/sum")
+
+
 def write_count_trigger_messages(spark: SparkSession, tables_dir: str, out: str) -> None:
     """The count-trigger job's message lines as text files."""
     write_lines(persons.family_count_trigger_sums(spark, tables_dir), "message", out)
