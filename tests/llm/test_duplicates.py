@@ -107,6 +107,24 @@ def test_repeated_passages(spark, texts, length):
     assert got == expected_passages(texts, length)
 
 
+@pytest.mark.parametrize("common", ["-" * 40, "Subscribe to our newsletter for the latest news!!"])
+def test_a_common_string_crowds_no_group(spark, common):
+    rng = random.Random(9)
+    # made-up texts that have nothing but the string in common, and copies of a few of them
+    own = lambda: "".join(rng.choices("abcdefghij ", k=40))
+    texts = [(i, own() + common + own()) for i in range(600)]
+    texts += [(600 + i, own() + t[20:110]) for i, t in texts[:20]]
+    keys = []
+    for _, t in texts[:600]:
+        data = np.frombuffer(t.encode(), np.uint8)
+        for key, *_ in passages.windows(data, 50, np.array([0]), np.array([len(data)])):
+            keys.append(key >> np.uint64(32))
+    groups = np.bincount(np.concatenate(keys) % np.uint64(64))
+    assert groups.max() < 2 * groups.mean()
+    got = {r[0]: tuple(r[1:]) for r in passage_digests(frame(spark, texts).repartition(3)).collect()}
+    assert got == expected_passages(texts, 50)
+
+
 def test_phrases_of_texts_longer_than_a_block(texts, monkeypatch):
     monkeypatch.setattr(passages, "BLOCK", 64)
     found = []

@@ -9,7 +9,8 @@ all that needs sorting:
 1. a phrase that an earlier document holds too is repeated as a whole;
 2. two different phrases can have a passage in common only if they have the same
    trigger, the string with the least hash.  Only the windows of such phrases,
-   mostly those at the edges of copied passages, are sorted one by one.
+   mostly those at the edges of copied passages, are sorted one by one.  Each goes
+   where its own hash sends it, so a string that many texts share crowds no group.
 
 Windows and phrases are sorted by their hashes, which puts equal ones next to each
 other just as a suffix array does.  Sorted runs are merged through Spark's
@@ -41,8 +42,8 @@ PER_GROUP = 16 << 20
 
 BASE = 0x9E3779B97F4A7C15
 REPEATED, OPEN, UNDECIDED = 1, 2, 3
-#: Bytes of a packed key, entry, and start or length.
-KEY, ENTRY, START = 4, 6, 4
+#: Bytes of a packed key, entry, start or length, and document.
+KEY, ENTRY, START, DOC = 4, 6, 4, 8
 #: A row between the steps: documents with their numbers of spans, and the spans' packed columns.
 PACKED = "bucket int, state int, doc_ids binary, counts binary, keys binary, entries binary, starts binary, lengths binary"
 
@@ -85,11 +86,10 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - width + span], values[width - span :]) if width > span else values
 
 
-def _parse(data: np.ndarray, length: int, trigger: int) -> Iterator[tuple[int, Hashes, np.ndarray]]:
-    """Blocks of a text: where each begins, its hashes, and the trigger of each of its windows."""
+def _blocks(data: np.ndarray, length: int) -> Iterator[tuple[int, Hashes]]:
+    """Blocks of a text: where each begins, and its hashes."""
     for at in range(0, len(data) - length + 1, BLOCK):
-        hashes = Hashes(data[at : at + BLOCK + length - 1], length)
-        yield at, hashes, _least(hashes.all(trigger), length - trigger + 1)
+        yield at, Hashes(data[at : at + BLOCK + length - 1], length)
 
 
 def phrases(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -97,7 +97,9 @@ def phrases(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
 
     A phrase is a run of window starts whose windows have the same trigger.
     """
-    for at, hashes, triggers in _parse(data, length, min(TRIGGER, length)):
+    trigger = min(TRIGGER, length)
+    for at, hashes in _blocks(data, length):
+        triggers = _least(hashes.all(trigger), length - trigger + 1)
         starts = np.concatenate([[0], np.flatnonzero(triggers[1:] != triggers[:-1]) + 1])
         ends = np.append(starts[1:], len(triggers))
         yield triggers[starts], hashes.at(starts, ends + length - 1), starts + at, ends - starts
@@ -106,12 +108,14 @@ def phrases(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
 def windows(data: np.ndarray, length: int, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """The same for the single windows that begin in the given spans.
 
-    Longer triggers keep neighbours together and still spread texts that share a short string.
+    A second hash, of the window's first half, makes the key differ where only whole hashes are equal.
     """
     wanted = _covered(len(data), starts, lengths)
-    for at, hashes, triggers in _parse(data, length, length * 4 // 5):
-        found = np.flatnonzero(wanted[at : at + len(triggers)])
-        yield triggers[found], hashes.all(length)[found], found + at, np.ones(len(found), dtype=np.int64)
+    for at, hashes in _blocks(data, length):
+        whole = hashes.all(length)
+        found = np.flatnonzero(wanted[at : at + len(whole)])
+        whole, half = whole[found], hashes.at(found, found + length // 2)
+        yield _mixed(whole + half), whole, found + at, np.ones(len(found), dtype=np.int64)
 
 
 def _covered(n: int, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -181,14 +185,15 @@ def _pack(bucket: int, state: int, docs: np.ndarray, *columns: np.ndarray) -> tu
         run = _runs(docs, keys, starts, lengths)
         docs, keys, starts, lengths = docs[run], keys[run], starts[run], np.add.reduceat(lengths, run)
     first = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
-    counts = np.diff(np.append(first, len(docs))).astype("<u4")
+    counts = np.diff(np.append(first, len(docs)))
     hashes = (_planes(keys, KEY), _planes(entries, ENTRY)) if state == UNDECIDED else (b"", b"")
-    return bucket, state, docs[first].tobytes(), counts.tobytes(), *hashes, _planes(starts, START), _planes(lengths, START)
+    return bucket, state, _planes(docs[first], DOC), _planes(counts, START), *hashes, _planes(starts, START), _planes(lengths, START)
 
 
 def _unpack(row: dict) -> tuple[np.ndarray, ...]:
     """``docs, keys, entries, starts, lengths`` as they were packed; settled spans have no keys or entries."""
-    docs = np.repeat(np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["counts"], "<u4"))
+    ids, counts = (_from_planes(row[c], len(row["doc_ids"]) // DOC).astype(np.int64) for c in ("doc_ids", "counts"))
+    docs = np.repeat(ids, counts)
     starts, lengths = (_from_planes(row[c], len(docs)).astype(np.int64) for c in ("starts", "lengths"))
     if row["state"] != UNDECIDED:
         return docs, starts[:0], starts[:0], starts, lengths
