@@ -119,6 +119,17 @@ def test_token_ids_are_those_of_the_tokenizer_file(text):
         assert encoder(open(file, encoding="utf-8").read()).encode_ordinary(t) == ids
 
 
+@pytest.mark.parametrize("space", [" ", "\n ", "\u3000"])
+def test_white_space_of_any_length(space):
+    from tokenizers import Tokenizer
+
+    file = vocabulary_file()
+    slow, fast = Tokenizer.from_file(file), encoder(open(file, encoding="utf-8").read())
+    long = space * (1_200_000 // len(space))
+    for text in (f"a{long}b  c", f"{long}\x1c{long}1", long):
+        assert fast.encode_ordinary(text) == slow.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_documents_hold_their_ids(spark):
     rows = [(1, "word " * 3000, None, None), (2, None, None, None), (None, "x", None, None), (3, "prompt and more", None, None)]
     pieces = pack_documents(documents(spark, rows).repartition(2)).collect()
