@@ -12,6 +12,7 @@ from tidewell.llm.lines import drop_repeated_lines
 from tidewell.llm.mixing import mix_sources
 from tidewell.llm.packing import pack_documents
 from tidewell.llm.simhash import near_copies
+from tidewell.llm.text import sha256, text_or_empty
 from tidewell.operators.lineage import checkpoint_folder
 
 
@@ -28,9 +29,21 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    first = near_copies(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One row of each group of near copies: the one with the smallest doc_id.
+
+    Rows without doc_id are compared like all others and come after those that have
+    one, so such a row stays if no row with a doc_id is a near copy of it.  Among
+    rows with the same doc_id, or none, hashes of their content decide.
+    """
+    place = F.struct(
+        F.col("doc_id").isNull().alias("no_id"),
+        F.coalesce("doc_id", F.lit(0)).alias("id"),
+        sha256(text_or_empty("text")).alias("text_hash"),
+        F.xxhash64(*docs.columns).alias("row_hash"),
+    )
+    first = near_copies(docs.select(place.alias("doc_id"), "text")).select(F.col("component_id").alias("place")).distinct()
+    # rows that are equal in every column have the same place
+    return docs.withColumn("place", place).join(first, "place", "left_semi").dropDuplicates(["place"]).select(*docs.columns)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
