@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm.language import UNKNOWN, detect_languages
+from tidewell.llm.language import UNKNOWN, has_letter, identify, train
 from tidewell.llm.lines import drop_repeated_lines
 from tidewell.llm.mixing import mix_sources
 from tidewell.llm.packing import pack_documents
@@ -17,9 +18,21 @@ from tidewell.operators.lineage import checkpoint_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with letters whose language is clear."""
-    found = detect_languages(docs, docs)
-    return found.where((F.col("lang_pred") != UNKNOWN) & ~F.col("ambiguous")).select(*docs.columns)
+    """Documents with letters whose language is clear.
+
+    Languages are learned from the documents that name theirs.  If none does,
+    every document with letters stays.
+    """
+
+    @F.pandas_udf("boolean")
+    def written(texts: pd.Series) -> pd.Series:
+        return texts.map(has_letter)
+
+    text, model = text_or_empty("text"), train(docs)
+    if model is None:
+        return docs.where(written(text))
+    found = docs.withColumn("found", identify(text, model))
+    return found.where((F.col("found.lang_pred") != UNKNOWN) & ~F.col("found.ambiguous")).select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Stages of the corpus pipeline on tables with missing and repeated ids."""
 
-from corpus_pipeline import one_of_each_group
+from corpus_pipeline import known_language, one_of_each_group
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -18,3 +18,8 @@ def test_one_row_of_each_group_stays(spark):
     got = {(r.doc_id, r.text) for r in kept}
     want = {(None, rows[0][1]), (None, rows[1][1]), (7, rows[4][1]), (5, rows[5][1]), (1, rows[7][1]), (2, rows[9][1])}
     assert got == want and len(kept) == len(want)
+
+
+def test_texts_stay_if_no_document_names_its_language(spark):
+    docs = frame(spark, [(1, "words"), (2, "12 -- 3"), (3, None), (4, "ещё слова")])
+    assert {r.doc_id for r in known_language(spark, docs, "").collect()} == {1, 4}
