@@ -29,3 +29,11 @@ def test_few_and_no_vectors(spark):
     got = sorted(map(tuple, nearest_by_product(few, few, k=5).collect()))
     assert [r[:3] for r in got] == [(1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 3), (3, 1, 1), (3, 2, 2)]
     assert nearest_by_product(few.limit(0), few.limit(0)).collect() == []
+
+
+def test_each_row_of_a_repeated_query_has_all_its_neighbours(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(10)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    queries = spark.createDataFrame([(3, [1.0, 0.0]), (3, [1.0, 0.0]), (3, [-1.0, 0.0])], vectors.schema)
+    got = sorted((r.rank, r.vec_id) for r in nearest_by_product(queries, vectors, k=4).collect())
+    assert got == sorted([*enumerate([9, 8, 7, 6], 1)] * 2 + [*enumerate([0, 1, 2, 4], 1)])

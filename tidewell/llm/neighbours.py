@@ -151,15 +151,16 @@ def _search(pairs: DataFrame, asked: DataFrame, data: DataFrame, k: int) -> Data
                 both = [np.frombuffer(row[f"{s}_numbers"]).reshape(len(i), -1) for s, i in zip(("asked", "data"), ids)]
                 width = min(x.shape[1] for x in both)
                 who, what, scores = search_blocks(both[0][:, :width], ids[0], both[1][:, :width], ids[1], k, row["floor"])
-                columns = [pa.array([row["asked_block"]] * len(who), pa.string()), ids[0][who], ids[1][what], scores]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["asked_block", "query_id", "vec_id", "score"])
+                columns = [pa.array([row["asked_block"]] * len(who), pa.string()), who, ids[0][who], ids[1][what], scores]
+                names = ["asked_block", "asked_row", "query_id", "vec_id", "score"]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
     sides = [
         blocks.select(*[F.col(c).alias(f"{side}_{c}") for c in ("block", "ids", "numbers")])
         for side, blocks in (("asked", asked), ("data", data))
     ]
     full = pairs.join(sides[0], "asked_block").join(sides[1], "data_block")
-    return full.mapInArrow(run, "asked_block string, query_id long, vec_id long, score long")
+    return full.mapInArrow(run, "asked_block string, asked_row long, query_id long, vec_id long, score long")
 
 
 def nearest_by_product(queries: DataFrame, vectors: DataFrame, k: int = 20, scale: int = 64) -> DataFrame:
@@ -175,7 +176,8 @@ def nearest_by_product(queries: DataFrame, vectors: DataFrame, k: int = 20, scal
 
     Vectors that are null, or hold a null or non-finite component, take no part,
     nor do rows without vec_id.  Components that a shorter vector lacks count as
-    0.  A vec_id that repeats counts once for each of its rows.
+    0.  A vec_id that repeats counts once for each of its rows, and each row of a
+    repeated query has ``k`` neighbours of its own.
     """
 
     def usable(table: DataFrame) -> DataFrame:
@@ -200,7 +202,7 @@ def nearest_by_product(queries: DataFrame, vectors: DataFrame, k: int = 20, scal
     likely = pairs.groupBy("asked_block").agg(F.max_by("data_block", F.struct("highest", "data_block")).alias("data_block"))
     first = materialize(_search(likely.withColumn("floor", F.lit(float("-inf"))), asked, data, k))
 
-    enough = first.groupBy("asked_block", "query_id").agg(F.count("*").alias("n"), F.min("score").alias("kth"))
+    enough = first.groupBy("asked_block", "asked_row").agg(F.count("*").alias("n"), F.min("score").alias("kth"))
     floors = enough.groupBy("asked_block").agg(
         F.min(F.when(F.col("n") >= k, F.col("kth").cast("double")).otherwise(F.lit(float("-inf")))).alias("floor")
     )
@@ -212,5 +214,5 @@ def nearest_by_product(queries: DataFrame, vectors: DataFrame, k: int = 20, scal
         .select("asked_block", "data_block", "floor")
     )
     found = first.unionByName(_search(rest, asked, data, k))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("asked_block", "asked_row").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
