@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewell.llm.encoding import decode_documents, encode_documents
 from tidewell.llm.exact import exact_copies
 from tidewell.llm.language import detect_languages
 from tidewell.llm.lines import line_digests
+from tidewell.llm.manifest import merkle_manifest, row_digest
 from tidewell.llm.mixing import mix_sources
 from tidewell.llm.neighbours import nearest_by_product
 from tidewell.llm.packing import pack_documents
 from tidewell.llm.passages import passage_digests
 from tidewell.llm.quality import score_quality
+from tidewell.llm.search import ranked_search
 from tidewell.llm.simhash import near_copies
+from tidewell.llm.text import lower_ascii
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -80,3 +84,29 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     labels = _table(spark, tables_dir, "labels").where(fold(F.col("doc_id"), 5) != 0)
     return score_quality(docs, docs.where("not held_out"), labels).drop("text")
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its proof that it belongs to the dataset; a third are shown in lower case and must fail if that changes them."""
+    docs = _table(spark, tables_dir, "documents")
+    shown = F.when(fold(F.col("doc_id"), 3) == 0, lower_ascii(F.col("text"))).otherwise(F.col("text"))
+    first = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    rows = docs.select(
+        F.col("lang").alias("part"),
+        F.col("doc_id").cast("long").alias("id"),
+        row_digest(*first, F.col("text")).alias("leaf"),
+        row_digest(*first, shown).alias("shown"),
+    )
+    return merkle_manifest(rows).withColumnRenamed("id", "doc_id")
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the digests of its token ids and of the text that they decode to."""
+    done = decode_documents(encode_documents(_table(spark, tables_dir, "documents")))
+    n_tokens = F.expr("octet_length(token_ids) div 4").alias("n_tokens")
+    return done.select("doc_id", n_tokens, F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that have most in common with each benchmark item."""
+    return ranked_search(_table(spark, tables_dir, "benchmark"), _table(spark, tables_dir, "documents"), k=50)
