@@ -26,8 +26,8 @@ def ids(text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(ANY | TRICKY, max_size=12), st.integers(1, 30))
-def test_joins_of_known_chunks(parts, size):
+@given(st.lists(ANY | TRICKY, max_size=12), st.integers(1, 30), st.sampled_from([0, 1 << 20]))
+def test_joins_of_known_chunks(parts, size, stretch):
     """However a text is cut, and whichever chunks are known, its ids are those of the whole."""
     text = "".join(parts).encode()
     cut = [text[i : i + size] for i in range(0, len(text), size)]
@@ -35,11 +35,12 @@ def test_joins_of_known_chunks(parts, size):
     for chunk in cut[::2]:
         head, tail = edges(chunk)
         if len((b"x" + chunk + b"x").split()) > 1:
-            known[chunk] = (head, plain.encode([chunk[len(head) : len(chunk) - len(tail)]])[0], tail)
-    encoder = Encoder(CONTENT, known or {b"": (b"", b"", b"")})
+            known[chunk] = (head, plain.words(chunk[len(head) : len(chunk) - len(tail)]), tail)
+    encoder = Encoder(CONTENT, known)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(encoding, "chunks", lambda _: iter(cut))
-        (found,) = encoder.encode([text])
+        patch.setattr(encoding, "STRETCH", stretch)
+        found = encoder.encode(text)
     assert np.frombuffer(found, "<u4").tolist() == ids(text.decode())
 
 

@@ -10,7 +10,7 @@ nearest white space: from there on the ids agree with those of the whole text.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -29,8 +29,10 @@ BITS = 8
 LONGEST = 2048
 #: Chunks that are encoded once for all tasks, at most; those that fewer texts hold are encoded where they stand.
 SHARED = 1 << 16
-#: Words, and their bytes, that a task remembers the ids of.
-REMEMBERED, LONG_WORD = 1 << 19, 64
+#: Bytes that are cut into words, or decoded, at once: bounds the memory of a very long text.
+STRETCH = 1 << 20
+#: Words that a task remembers the ids of, and the bytes they may have.
+REMEMBERED, LONG_WORD = 1 << 18, 64
 
 #: A shared chunk: what stands before its first white space, the ids of the words after that, and what follows the last.
 Known = tuple[bytes, bytes, bytes]
@@ -76,12 +78,13 @@ class Encoder:
 
     def pieces(self, text: bytes) -> Iterator[tuple[bytes, bytes]]:
         """The text as stretches to encode, each followed by ids that are known already."""
-        if not self.shared:
-            yield text, b""
-            return
         fresh: list[bytes] = []
         for chunk in chunks(text):
-            if known := self.shared.get(chunk):
+            known = self.shared.get(chunk)
+            if known is None and len(fresh) * LONGEST > STRETCH and chunk.split(None, 1) != [chunk]:
+                head, tail = edges(chunk)
+                known = head, self.words(chunk[len(head) : len(chunk) - len(tail)]), tail
+            if known:
                 head, ids, tail = known
                 yield b"".join([*fresh, head]), ids
                 fresh = [tail]
@@ -89,18 +92,23 @@ class Encoder:
                 fresh.append(chunk)
         yield b"".join(fresh), b""
 
-    def encode(self, texts: Iterable[bytes]) -> list[bytes]:
-        split = [[(stretch.split(), ids) for stretch, ids in self.pieces(text)] for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list({w for pieces in split for stretch, _ in pieces for w in stretch if w not in self.known})
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-        done = [b"".join(x for stretch, ids in pieces for x in (*map(self.known.__getitem__, stretch), ids)) for pieces in split]
+    def words(self, text: bytes) -> bytes:
+        """The ids of words that stand between white space."""
+        own = text.split()
+        new = list({word for word in own if word not in self.known})
+        if new:
+            encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
+            self.known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, encoded))
+        ids = b"".join(map(self.known.__getitem__, own))
         for word in new:
             if len(word) > LONG_WORD:
                 del self.known[word]
-        return done
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        return ids
+
+    def encode(self, text: bytes) -> bytes:
+        return b"".join(x for stretch, ids in self.pieces(text) for x in (self.words(stretch), ids))
 
 
 @lru_cache(maxsize=2)
@@ -160,7 +168,7 @@ def shared_chunks(docs: DataFrame, vocabulary: str, most: int = SHARED) -> dict[
         for batch in batches:
             # a chunk without white space has no words of its own
             parts = [(chunk, *edges(chunk)) for chunk in batch.column("chunk").to_pylist() if len((b"x" + chunk + b"x").split()) > 1]
-            ids = own.encode(chunk[len(head) : len(chunk) - len(tail)] for chunk, head, tail in parts)
+            ids = [own.words(chunk[len(head) : len(chunk) - len(tail)]) for chunk, head, tail in parts]
             columns = [[x[0] for x in parts], [x[1] for x in parts], ids, [x[2] for x in parts]]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in columns], ["chunk", "head", "ids", "tail"])
 
@@ -185,7 +193,7 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Encoder(content, shared.value)
         for batch in batches:
-            found = own.encode(batch.column("text").to_pylist())
+            found = [own.encode(text.as_py()) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "token_ids"])
 
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").cast("binary").alias("text"))
@@ -193,13 +201,19 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFram
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """``encoded`` with ``decoded``, the text that the library makes of ``token_ids``; special tokens show."""
+    """``encoded`` with ``decoded``, the text that the library makes of ``token_ids``; special tokens show.
+
+    ``vocabulary`` names no decoder, so the library puts a space between any two tokens.
+    """
     content = Path(vocabulary or vocabulary_file("word_bpe_49k.json")).read_text(encoding="utf-8")
 
+    def decode(ids: bytes | None) -> str:
+        parts = [np.frombuffer((ids or b"")[at : at + STRETCH], "<u4").tolist() for at in range(0, len(ids or b""), STRETCH)]
+        return " ".join(tokenizer(content).decode(part, skip_special_tokens=False) for part in parts)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [np.frombuffer(x or b"", "<u4").tolist() for x in batch.column("token_ids").to_pylist()]
-            texts = tokenizer(content).decode_batch(ids, skip_special_tokens=False)
+            texts = [decode(ids.as_py()) for ids in batch.column("token_ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "token_ids", "decoded"])
 
     return encoded.select("doc_id", "token_ids").mapInArrow(run, "doc_id long, token_ids binary, decoded string")
