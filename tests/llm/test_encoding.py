@@ -1,5 +1,6 @@
 """Token ids with shared chunks against the tokenizers library on whole texts. All texts are made up."""
 
+import json
 import random
 
 import numpy as np
@@ -9,11 +10,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tidewell.llm import encoding
-from tidewell.llm.encoding import Encoder, chunks, decode_documents, edges, encode_documents, shared_chunks
+from tidewell.llm.encoding import Encoder, Words, chunks, decode_documents, encode_documents, know, shared_chunks
 from tidewell.llm.tokens import vocabulary_file
 
 PATH = vocabulary_file("word_bpe_49k.json")
 CONTENT = open(PATH, encoding="utf-8").read()
+WORDS = Words(CONTENT)
 LIBRARY = Tokenizer.from_file(PATH)
 LIBRARY.encode_special_tokens = True
 
@@ -26,17 +28,12 @@ def ids(text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(ANY | TRICKY, max_size=12), st.integers(1, 30), st.sampled_from([0, 1 << 20]))
+@given(st.lists(ANY | TRICKY, max_size=12), st.integers(1, 30), st.sampled_from([0, 4096]))
 def test_joins_of_known_chunks(parts, size, stretch):
     """However a text is cut, and whichever chunks are known, its ids are those of the whole."""
     text = "".join(parts).encode()
     cut = [text[i : i + size] for i in range(0, len(text), size)]
-    plain, known = Encoder(CONTENT), {}
-    for chunk in cut[::2]:
-        head, tail = edges(chunk)
-        if len((b"x" + chunk + b"x").split()) > 1:
-            known[chunk] = (head, plain.words(chunk[len(head) : len(chunk) - len(tail)]), tail)
-    encoder = Encoder(CONTENT, known)
+    encoder = Encoder(WORDS, {chunk: know(chunk, WORDS) for chunk in cut[::2] if chunk.split(None, 1) != [chunk]})
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(encoding, "chunks", lambda _: iter(cut))
         patch.setattr(encoding, "STRETCH", stretch)
@@ -44,6 +41,20 @@ def test_joins_of_known_chunks(parts, size, stretch):
     assert np.frombuffer(found, "<u4").tolist() == ids(text.decode())
 
 
+def test_ranks_decide():
+    """Each token is what its own letters merge to, so no other pair can make it where the file knows none."""
+    model = json.loads(CONTENT)["model"]
+    ranks = {tuple(pair): i for i, pair in enumerate(model["merges"])}
+    assert all(model["vocab"][a + b] == 512 + i for (a, b), i in ranks.items())
+    for token in model["vocab"]:
+        parts = [*token.removesuffix("</w>")] or [*token]
+        parts[-1] += "</w>" * (token.endswith("</w>") and len(token) > 4)
+        while len(parts) > 1:
+            _, i = min((ranks.get(pair, len(ranks)), i) for i, pair in enumerate(zip(parts, parts[1:])))
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        assert parts == [token]
+
+
 def test_chunks_follow_content():
     rng = random.Random(1)
     passage = bytes(rng.choices(b"abcdefgh \n", k=20_000))

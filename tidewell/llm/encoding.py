@@ -10,6 +10,8 @@ nearest white space: from there on the ids agree with those of the whole text.
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.llm.text import text_or_empty
-from tidewell.llm.tokens import vocabulary_file
+from tidewell.llm.tokens import byte_letters, vocabulary_file
 
 #: A chunk ends where so many bits of the rolling hash are 0: every 256 bytes on average.
 BITS = 8
@@ -29,10 +31,14 @@ BITS = 8
 LONGEST = 2048
 #: Chunks that are encoded once for all tasks, at most; those that fewer texts hold are encoded where they stand.
 SHARED = 1 << 16
-#: Bytes that are cut into words, or decoded, at once: bounds the memory of a very long text.
-STRETCH = 1 << 20
-#: Words that a task remembers the ids of, and the bytes they may have.
-REMEMBERED, LONG_WORD = 1 << 18, 64
+#: Chunks that are encoded at once: bounds the memory of a very long text.
+STRETCH = 4096
+#: Texts that a task hands on together.
+TOGETHER = 500
+
+END_OF_WORD = "</w>"
+#: Characters beyond Latin letters, which are all in normal form and have one lower-case letter each.
+UNUSUAL = re.compile("[^\x00-\u024f]+")
 
 #: A shared chunk: what stands before its first white space, the ids of the words after that, and what follows the last.
 Known = tuple[bytes, bytes, bytes]
@@ -68,22 +74,57 @@ def edges(chunk: bytes) -> tuple[bytes, bytes]:
     return head, tail
 
 
+class Words:
+    """Finds the ids of words between white space by a ``tokenizers`` file whose tokens mark ends of words.
+
+    In such a file an id is also the rank of its merge, and every token is what its
+    own letters merge to, so ranks alone decide and the faster ``tiktoken`` finds the
+    same ids.  Words with characters from ``UNUSUAL`` on, whose normal form and
+    lower case are less simple, go to ``tokenizers`` itself.
+    """
+
+    def __init__(self, vocabulary: str):
+        import regex
+        import tiktoken
+
+        content, letters = json.loads(vocabulary), byte_letters()
+        ranks = {}
+        for token, rank in content["model"]["vocab"].items():
+            inside = token.removesuffix(END_OF_WORD)
+            ranks[bytes(letters[c] for c in inside or token) + b"\n" * (inside not in ("", token))] = rank
+        self.parts = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        # white space never stands in a word, so a line feed can mark its end
+        self.merged = tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.whole = tokenizer(vocabulary)
+
+    def __call__(self, text: bytes) -> bytes:
+        """The ids as little-endian unsigned 32-bit numbers."""
+        words, ids, at = b" ".join(text.split()).decode(), [], 0
+        while odd := UNUSUAL.search(words, at):
+            start, end = words.rfind(" ", at, odd.start()) + 1 or at, words.find(" ", odd.end())
+            end = len(words) if end < 0 else end
+            ids += self._usual(words[at:start])
+            ids += self.whole.encode(words[start:end], add_special_tokens=False).ids
+            at = end
+        return np.array(ids + self._usual(words[at:]), "<u4").tobytes()
+
+    def _usual(self, words: str) -> list[int]:
+        return self.merged("".join([f"{part}\n" for part in self.parts(words.lower())]))
+
+
 class Encoder:
-    """Finds the ids of texts, as little-endian unsigned 32-bit numbers, for a vocabulary whose words end at white space."""
+    """Finds the ids of texts, with the help of what is known of some chunks."""
 
-    def __init__(self, vocabulary: str, shared: dict[bytes, Known] | None = None):
-        self.tokenizer = tokenizer(vocabulary)
-        self.shared = shared or {}
-        self.known: dict[bytes, bytes] = {}
+    def __init__(self, words: Words, shared: dict[bytes, Known]):
+        self.words, self.shared = words, shared
 
     def pieces(self, text: bytes) -> Iterator[tuple[bytes, bytes]]:
         """The text as stretches to encode, each followed by ids that are known already."""
         fresh: list[bytes] = []
         for chunk in chunks(text):
             known = self.shared.get(chunk)
-            if known is None and len(fresh) * LONGEST > STRETCH and chunk.split(None, 1) != [chunk]:
-                head, tail = edges(chunk)
-                known = head, self.words(chunk[len(head) : len(chunk) - len(tail)]), tail
+            if known is None and len(fresh) > STRETCH and chunk.split(None, 1) != [chunk]:
+                known = know(chunk, self.words)
             if known:
                 head, ids, tail = known
                 yield b"".join([*fresh, head]), ids
@@ -92,25 +133,15 @@ class Encoder:
                 fresh.append(chunk)
         yield b"".join(fresh), b""
 
-    def words(self, text: bytes) -> bytes:
-        """The ids of words that stand between white space."""
-        own = text.split()
-        new = list({word for word in own if word not in self.known})
-        if new:
-            encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-            self.known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, encoded))
-        ids = b"".join(map(self.known.__getitem__, own))
-        for word in new:
-            if len(word) > LONG_WORD:
-                del self.known[word]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        return ids
-
     def encode(self, text: bytes) -> bytes:
         return b"".join(x for stretch, ids in self.pieces(text) for x in (self.words(stretch), ids))
 
 
+def know(chunk: bytes, words: Words) -> Known:
+    head, tail = edges(chunk)
+    return head, words(chunk[len(head) : len(chunk) - len(tail)]), tail
+
+
 @lru_cache(maxsize=2)
 def tokenizer(vocabulary: str):
     """The tokenizer whose file has this content; special tokens' strings are ordinary text."""
@@ -164,12 +195,11 @@ def shared_chunks(docs: DataFrame, vocabulary: str, most: int = SHARED) -> dict[
             yield pa.RecordBatch.from_arrays(columns, ["key", "chunk"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Encoder(vocabulary)
+        words = Words(vocabulary)
         for batch in batches:
             # a chunk without white space has no words of its own
-            parts = [(chunk, *edges(chunk)) for chunk in batch.column("chunk").to_pylist() if len((b"x" + chunk + b"x").split()) > 1]
-            ids = [own.words(chunk[len(head) : len(chunk) - len(tail)]) for chunk, head, tail in parts]
-            columns = [[x[0] for x in parts], [x[1] for x in parts], ids, [x[2] for x in parts]]
+            own = [chunk for chunk in batch.column("chunk").to_pylist() if chunk.split(None, 1) != [chunk]]
+            columns = [own, *zip(*[know(chunk, words) for chunk in own])] if own else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in columns], ["chunk", "head", "ids", "tail"])
 
     once = _texts(docs).mapInArrow(pick, "key long, chunk binary").groupBy("key").agg(F.min("chunk").alias("chunk"))
@@ -191,9 +221,9 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast(shared_chunks(docs, content))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Encoder(content, shared.value)
-        for batch in batches:
-            found = [own.encode(text.as_py()) for text in batch.column("text")]
+        encoder = Encoder(Words(content), shared.value)
+        for batch in _smaller(batches):
+            found = [encoder.encode(text.as_py()) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "token_ids"])
 
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").cast("binary").alias("text"))
@@ -207,17 +237,19 @@ def decode_documents(encoded: DataFrame, vocabulary: str | None = None) -> DataF
     """
     content = Path(vocabulary or vocabulary_file("word_bpe_49k.json")).read_text(encoding="utf-8")
 
-    def decode(ids: bytes | None) -> str:
-        parts = [np.frombuffer((ids or b"")[at : at + STRETCH], "<u4").tolist() for at in range(0, len(ids or b""), STRETCH)]
-        return " ".join(tokenizer(content).decode(part, skip_special_tokens=False) for part in parts)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [decode(ids.as_py()) for ids in batch.column("token_ids")]
+        model = json.loads(content)
+        tokens = {i: token for token, i in model["model"]["vocab"].items()} | {x["id"]: x["content"] for x in model["added_tokens"]}
+        for batch in _smaller(batches):
+            texts = [" ".join(map(tokens.__getitem__, np.frombuffer(ids.as_py() or b"", "<u4").tolist())) for ids in batch.column("token_ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "token_ids", "decoded"])
 
     return encoded.select("doc_id", "token_ids").mapInArrow(run, "doc_id long, token_ids binary, decoded string")
 
 
+def _smaller(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, TOGETHER) for batch in batches for at in range(0, len(batch), TOGETHER))
+
+
 def _key(chunk: bytes) -> int:
     return xxhash.xxh3_64_intdigest(chunk) - (1 << 63)

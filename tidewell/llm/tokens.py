@@ -23,7 +23,7 @@ def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:
     return str(Path(os.environ["TOKENIZER_DIR"]) / name)
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that a byte-level vocabulary writes for each byte, back to the byte.
 
     Printable Latin-1 characters stand for themselves, and the other bytes, in
@@ -67,7 +67,7 @@ def encoder(vocabulary: str) -> Encoder:
     In such files an id is also the rank of its merge, so the faster ``tiktoken``
     finds the same ids.  Special tokens are ordinary text.
     """
-    letters = _byte_letters()
+    letters = byte_letters()
     content = json.loads(vocabulary)
     special = {x["content"] for x in content["added_tokens"]}
     ranks = {
