@@ -30,7 +30,7 @@ BITS = 8
 #: Bytes of a chunk, at most.
 LONGEST = 2048
 #: Chunks that are encoded once for all tasks, at most; those that fewer texts hold are encoded where they stand.
-SHARED = 1 << 16
+SHARED = 1 << 15
 #: Chunks that are encoded at once: bounds the memory of a very long text.
 STRETCH = 4096
 #: Texts that a task hands on together.
@@ -95,7 +95,7 @@ class Words:
         self.parts = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         # white space never stands in a word, so a line feed can mark its end
         self.merged = tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.whole = tokenizer(vocabulary)
+        self.vocabulary = vocabulary
 
     def __call__(self, text: bytes) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
@@ -104,7 +104,7 @@ class Words:
             start, end = words.rfind(" ", at, odd.start()) + 1 or at, words.find(" ", odd.end())
             end = len(words) if end < 0 else end
             ids += self._usual(words[at:start])
-            ids += self.whole.encode(words[start:end], add_special_tokens=False).ids
+            ids += tokenizer(self.vocabulary).encode(words[start:end], add_special_tokens=False).ids
             at = end
         return np.array(ids + self._usual(words[at:]), "<u4").tobytes()
 
