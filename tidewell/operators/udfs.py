@@ -11,9 +11,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewell.operators.windows import windowed
 
@@ -43,6 +46,27 @@ def record_transform(
     return df.mapInPandas(run, schema)
 
 
+def change_values(df: DataFrame, columns: list[str], change: Callable[[list], list]) -> DataFrame:
+    """Replace the values of some columns by what a user's function makes of them; all others pass untouched.
+
+    ``change`` gets the different values of an Arrow batch, of all these columns
+    together, and returns as many strings.  Null values stay null and don't reach it.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = pa.chunked_array([batch.column(c) for c in columns]).unique().drop_null()
+            changed = pa.array(change(values.to_pylist()), pa.string())
+            for c in columns:
+                place = batch.schema.get_field_index(c)
+                new = changed.take(pc.index_in(batch.column(c), value_set=values))
+                batch = batch.set_column(place, pa.field(c, pa.string()), new)
+            yield batch
+
+    schema = StructType([StructField(f.name, StringType() if f.name in columns else f.dataType) for f in df.schema])
+    return df.mapInArrow(run, schema)
+
+
 def explode_records(df: DataFrame, column: str, fn: Callable[[Column], Column], alias: str = "value") -> DataFrame:
     """Emit any number of rows per input row: ``fn`` maps ``column`` to an array of outputs.
 

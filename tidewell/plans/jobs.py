@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewell.plans import feeds, persons, texts, tweets
+from tidewell.plans import feeds, persons, texts, tweets, users
 from tidewell.sources import tweets as tweet_sources
-from tidewell.streaming import tables
+from tidewell.streaming import episodes, lateness, tables, triggers
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -82,4 +82,16 @@ JOBS: dict[str, Job] = {
     "text_lines_landed_stream": tables.text_lines_landed,
     "word_counts": tables.word_counts,
     "tweets_deduplicated": tables.tweets_deduplicated,
+    "tweets_throttled": triggers.tweets_throttled,
+    "family_count_triggers_streamed": triggers.family_count_triggers_streamed,
+    "tag_surge_alerts": triggers.tag_surge_alerts,
+    "tag_episodes": episodes.tag_episodes,
+    "tweet_best_hour_daily": lateness.tweet_best_hour_daily,
+    "tweet_counts_corrected": lateness.tweet_counts_corrected,
+    "punctuated_length_sums_streamed": lateness.punctuated_length_sums_streamed,
+    # users, tags and shared copies of the person stream
+    "persons_pseudonymised": persons.persons_pseudonymised,
+    "tag_pairs": users.tag_pairs,
+    "user_profiles": users.user_profiles,
+    "user_retention_daily": users.user_retention_daily,
 }

@@ -7,6 +7,7 @@ without the placeholder person, one row per arrival ``seq``.  A family is a
 
 from __future__ import annotations
 
+import hmac
 from collections.abc import Callable
 from fractions import Fraction
 
@@ -18,6 +19,7 @@ from tidewell.functions.text import trim_control
 from tidewell.functions.time import floor_time, utc_day
 from tidewell.operators.prefix import CONCAT, MAX, MIN, SUM, Running, running
 from tidewell.operators.sessions import sessionize
+from tidewell.operators.udfs import change_values
 from tidewell.operators.windows import CHAIN_SEP, every_nth, ordered_concat, windowed
 from tidewell.sources.feeds import PERSON_FEED, distinct_deliveries, read_table, source_names
 
@@ -87,6 +89,25 @@ def valid_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_deliveries(valid_lines(spark, tables_dir))
 
 
+def keyed_code(secret: bytes) -> Callable[[list[str]], list[str]]:
+    """HMAC-SHA-256 of each text under a secret key, in hexadecimal digits."""
+    return lambda texts: [hmac.digest(secret, text.encode(), "sha256").hex() for text in texts]
+
+
+def persons_pseudonymised(
+    spark: SparkSession, tables_dir: str, change: Callable[[list[str]], list[str]] = keyed_code(b"test-key")
+) -> DataFrame:
+    """Valid persons whose names are replaced by what ``change`` makes of them.
+
+    Equal names get equal codes, first and last alike, so every family job runs on
+    the result as on the persons themselves.  Pass :func:`keyed_code` with your own
+    secret; the default is for trials.
+    """
+    names = ["first_name", "last_name"]
+    coded = change_values(valid_persons(spark, tables_dir).select("seq", "source_id", "arrival_ts", *names, "age"), names, change)
+    return coded.withColumnsRenamed({"first_name": "first_code", "last_name": "last_code"})
+
+
 # ---------------------------------------------------------------- rolling, per family
 
 
