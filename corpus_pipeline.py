@@ -17,6 +17,11 @@ from tidewell.llm.text import sha256, text_or_empty
 from tidewell.operators.lineage import checkpoint_folder
 
 
+def _with_row(docs: DataFrame, *names: str) -> DataFrame:
+    """Each document as one column ``row``, next to the named ones: no name in it can clash with a stage's own."""
+    return docs.select(F.struct("*").alias("row"), *names)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with letters whose language is clear.
 
@@ -31,14 +36,17 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     text, model = text_or_empty("text"), train(docs)
     if model is None:
         return docs.where(written(text))
-    found = docs.withColumn("found", identify(text, model))
-    return found.where((F.col("found.lang_pred") != UNKNOWN) & ~F.col("found.ambiguous")).select(*docs.columns)
+    found = _with_row(docs, identify(text, model).alias("found"))
+    return found.where((F.col("found.lang_pred") != UNKNOWN) & ~F.col("found.ambiguous")).select("row.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that an earlier one has; ``n_chars`` counts what is left."""
-    kept = drop_repeated_lines(docs).select(*docs.columns)
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """All documents, without the lines that an earlier one has; ``n_chars``, if there, counts what is left."""
+    kept = drop_repeated_lines(_with_row(docs, "doc_id", "text"))
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,19 +60,24 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
         F.col("doc_id").isNull().alias("no_id"),
         F.coalesce("doc_id", F.lit(0)).alias("id"),
         sha256(text_or_empty("text")).alias("text_hash"),
-        F.xxhash64(*docs.columns).alias("row_hash"),
+        F.xxhash64(F.struct("*")).alias("row_hash"),
     )
-    first = near_copies(docs.select(place.alias("doc_id"), "text")).select(F.col("component_id").alias("place")).distinct()
+    placed = _with_row(docs, place.alias("place"), "text")
+    first = near_copies(placed.select(F.col("place").alias("doc_id"), "text")).select(F.col("component_id").alias("place")).distinct()
     # rows that are equal in every column have the same place
-    return docs.withColumn("place", place).join(first, "place", "left_semi").dropDuplicates(["place"]).select(*docs.columns)
+    return placed.join(first, "place", "left_semi").dropDuplicates(["place"]).select("row.*")
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it: not at all, once or twice."""
+    """Each document as often as the mix takes it: not at all, once or twice.
+
+    Second copies follow after all first ones of a task, so that packing, which goes
+    by this order, doesn't put both into one sequence.
+    """
     copies = mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("copies"))
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("mixed_id"))).where("copies > 0")
-    repeated = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return taken.withColumn("copy", repeated).select(*[docs[c] for c in docs.columns])
+    taken = _with_row(docs, "doc_id").join(copies, F.expr("doc_id <=> mixed_id")).where("copies > 0")
+    repeated = taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    return repeated.sortWithinPartitions("copy").select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
