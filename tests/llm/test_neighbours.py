@@ -1,7 +1,57 @@
 import random
 
+import numpy as np
+
 from tidewell.llm import neighbours
-from tidewell.llm.neighbours import nearest_by_product
+from tidewell.llm.neighbours import BASE, LEAF, Tree, cover_tree, nearest_by_product, search_trees
+
+
+def clusters(n, seed=2):
+    """Whole numbers around 40 centres."""
+    rng = np.random.default_rng(seed)
+    return np.rint(rng.normal(size=(40, 12))[rng.integers(0, 40, n)] * 300 + rng.normal(size=(n, 12)) * 5)
+
+
+def test_children_cover_their_node_and_lie_apart():
+    ids, vectors = np.arange(3000), np.vstack([clusters(2500), np.tile(clusters(1), (500, 1))])
+    tree = cover_tree(ids, vectors)
+    assert (tree.vectors == vectors[tree.ids]).all() and sorted(tree.ids) == ids.tolist()
+    for (start, end, centre, first, children), radius in zip(tree.nodes, tree.radii):
+        away = np.linalg.norm(tree.vectors[start:end] - tree.vectors[centre], axis=1)
+        assert start <= centre < end and away.max() == radius
+        if children:
+            below = tree.nodes[first : first + children]
+            assert below[0, 0] == start and below[-1, 1] == end and (below[1:, 0] == below[:-1, 1]).all()
+            assert tree.radii[first : first + children].max() <= radius / BASE
+            apart = np.linalg.norm(tree.vectors[below[:, 2]][:, None] - tree.vectors[below[:, 2]], axis=2)
+            assert apart[~np.eye(children, dtype=bool)].min() > radius / BASE
+        else:
+            assert end - start <= LEAF or radius == 0 or radius < tree.radii[0]
+
+
+def test_most_pairs_are_never_compared(monkeypatch):
+    data, asked = cover_tree(np.arange(8000), clusters(8000)), cover_tree(np.arange(0, 8000, 20), clusters(8000)[::20])
+    monkeypatch.setattr(neighbours, "AT_ONCE", 256)
+    compared, products = [], neighbours.products
+    monkeypatch.setattr(neighbours, "products", lambda a, b: compared.append(len(a) * len(b)) or products(a, b))
+    who, what, scores = search_trees(Tree.unpack(asked.pack()), data, 5, float("-inf"))
+    assert sum(compared) < 400 * 8000 / 5
+    every = products(asked.vectors, data.vectors)
+    every[asked.ids[:, None] == data.ids] = np.iinfo(np.int64).min
+    for row in range(0, 400, 37):
+        assert sorted(scores[who == row]) == sorted(every[row])[-5:]
+
+
+def test_a_row_without_neighbours_in_the_first_block(spark):
+    """The first block held against vec_id 1 holds only itself."""
+    vectors = spark.createDataFrame([(1, [9.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0])], "vec_id long, vector array<double>")
+    with_one_per_block = neighbours.BLOCK
+    try:
+        neighbours.BLOCK = 1
+        got = sorted((r.query_id, r.vec_id) for r in nearest_by_product(vectors, vectors, k=1).collect())
+    finally:
+        neighbours.BLOCK = with_one_per_block
+    assert got == [(1, 2), (2, 1), (3, 1)]
 
 
 def test_search_against_brute_force(spark, monkeypatch):

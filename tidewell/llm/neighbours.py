@@ -1,9 +1,11 @@
-"""Exact search for the highest inner products with cover trees over queries and data.
-
-Vectors are grouped around pivots into blocks, and a task that compares two
-blocks builds a cover tree over each.  A pair of blocks, and then of tree nodes,
-is looked into only if the largest product that their centres and covering radii
-allow could still enter the best k of some query in it.
+"""Exact search for the highest inner products with a dual cover tree.
+
+Queries and data are indexed together.  A bounded sample of pivots is the tree's top
+level, and every vector belongs to its nearest pivot.  Below each pivot lie blocks of
+bounded size, each with a cover tree of its own that is built once and stored with
+the block.  The search goes from the top down in pairs of nodes, one with queries and
+one with data.  A pair is looked into only if the highest product that the centres
+and covering radii allow could still enter the best k of some query in it.
 """
 
 from __future__ import annotations
@@ -23,76 +25,126 @@ from tidewell.operators.lineage import materialize
 BLOCK = 4096
 #: Pivots around which vectors are grouped, at most: a bounded sample.
 PIVOTS = 1024
-#: Children of a tree node, and vectors of a leaf unless they are all equal.
-FANOUT, LEAF = 8, 512
+#: A node's children cover it with radii smaller by this factor, and lie farther apart than these.
+BASE = 1.3
+#: Children of a node, at most: one that needs more is a leaf.  So is one with few vectors.
+CHILDREN, LEAF = 64, 16
+#: Pairs of vectors that are multiplied at once sooner than looked into any further.
+AT_ONCE = 4096
 LOWEST = np.iinfo(np.int64).min
 
 
-@dataclass
-class Node:
-    """Vectors ``rows`` of a block, none farther than ``radius`` from ``centre``."""
+@dataclass(frozen=True)
+class Tree:
+    """A cover tree over ``vectors``, which are sorted so that each node has a run of them.
+
+    ``nodes`` has a row per node: start and end of its run, the place of its centre,
+    and its first child and their number.  The root comes first.
+    """
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    nodes: np.ndarray
+    radii: np.ndarray
+
+    def pack(self) -> dict[str, bytes]:
+        return {name: getattr(self, name).tobytes() for name in TREE}
+
+    @staticmethod
+    def unpack(packed: dict[str, bytes]) -> Tree:
+        ids, radii = np.frombuffer(packed["ids"], np.int64), np.frombuffer(packed["radii"])
+        vectors, nodes = np.frombuffer(packed["vectors"]), np.frombuffer(packed["nodes"], np.int64)
+        return Tree(ids, vectors.reshape(len(ids), -1), nodes.reshape(-1, 5), radii)
 
-    rows: np.ndarray
-    centre: np.ndarray
-    radius: float
-    children: list[Node]
 
+TREE = ["ids", "vectors", "nodes", "radii"]
 
-def cover_tree(vectors: np.ndarray, rows: np.ndarray | None = None) -> Node:
-    """A tree whose nodes' children lie around vectors that are as far apart as possible."""
-    rows = np.arange(len(vectors)) if rows is None else rows
-    own = vectors[rows]
-    centre = own.mean(axis=0)
-    distance = np.linalg.norm(own - centre, axis=1)
-    node = Node(rows, centre, float(distance.max()), [])
-    if len(rows) > LEAF and distance.max() > 0:
-        nearest, to_nearest = np.zeros(len(rows), dtype=int), np.full(len(rows), np.inf)
-        pivot = int(distance.argmax())
-        for child in range(FANOUT):
+
+def cover_tree(ids: np.ndarray, vectors: np.ndarray) -> Tree:
+    """Children are chosen farthest first, which keeps them apart, until they cover their node."""
+    order = np.arange(len(vectors))
+    nodes = [[0, len(vectors), 0, 0, 0]]
+    radii = [float(np.linalg.norm(vectors - vectors[0], axis=1).max())]
+    at = 0
+    while at < len(nodes):
+        (start, end, centre, _, _), enough = nodes[at], radii[at] / BASE
+        at += 1
+        if end - start <= LEAF or enough == 0:
+            continue
+        rows = order[start:end]
+        own, pivots = vectors[rows], [centre]
+        nearest, distance = np.zeros(len(rows), dtype=int), np.linalg.norm(vectors[rows] - vectors[centre], axis=1)
+        while distance.max() > enough and len(pivots) < CHILDREN:
+            pivot = int(distance.argmax())
             away = np.linalg.norm(own - own[pivot], axis=1)
-            closer = away < to_nearest
-            nearest[closer], to_nearest[closer] = child, away[closer]
-            pivot = int(to_nearest.argmax())
-            if to_nearest[pivot] == 0:
-                break
-        parts = [rows[nearest == child] for child in np.unique(nearest)]
-        node.children = [cover_tree(vectors, part) for part in parts]
-    return node
+            closer = away < distance
+            nearest[closer], distance[closer] = len(pivots), away[closer]
+            pivots.append(int(rows[pivot]))
+        if distance.max() > enough:
+            continue
+        nodes[at - 1][3:] = len(nodes), len(pivots)
+        order[start:end] = rows[np.argsort(nearest, kind="stable")]
+        for child, pivot in enumerate(pivots):
+            mine = nearest == child
+            nodes.append([start, start + int(mine.sum()), pivot, 0, 0])
+            radii.append(float(distance[mine].max()))
+            start += int(mine.sum())
+    packed = np.array(nodes, np.int64)
+    packed[:, 2] = np.argsort(order)[packed[:, 2]]
+    return Tree(ids[order], vectors[order], packed, np.array(radii))
 
 
-def highest_product(a: Node, b: Node) -> float:
-    """No vector of ``a`` has a greater product with one of ``b``."""
-    exact = a.centre @ b.centre + a.radius * np.linalg.norm(b.centre) + b.radius * np.linalg.norm(a.centre)
-    return float(exact + a.radius * b.radius) * (1 + 1e-9) + 1e-3
+def highest_products(a: np.ndarray, reach_a: np.ndarray, b: np.ndarray, reach_b: np.ndarray) -> np.ndarray:
+    """For each pair of centres, what no product of vectors within their reaches exceeds."""
+    length_a, length_b = np.linalg.norm(a, axis=1)[:, None], np.linalg.norm(b, axis=1)
+    exact = a @ b.T + reach_a[:, None] * length_b + length_a * reach_b + reach_a[:, None] * reach_b
+    return exact + 1e-9 * np.abs(exact) + 1e-3
 
 
-def search_blocks(
-    asked: np.ndarray, asked_ids: np.ndarray, data: np.ndarray, data_ids: np.ndarray, k: int, floor: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The product of each pair of rows, which are whole numbers."""
+    return np.rint(a @ b.T).astype(np.int64)
+
+
+def search_trees(asked: Tree, data: Tree, k: int, floor: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` best of ``data`` for each row of ``asked``, as places in both and scores.
 
     Only scores of ``floor`` or more matter.  A vector is not its own neighbour.
     """
     # one number orders by score, then by smaller id
-    order = np.argsort(data_ids, kind="stable")
+    order = np.argsort(data.ids, kind="stable")
     place = np.empty(len(order), dtype=np.int64)
     place[order] = np.arange(len(order))[::-1]
     base = len(order)
-    best = np.full((len(asked), k), LOWEST)
-    pairs = [(cover_tree(asked), cover_tree(data))]
+    best = np.full((len(asked.ids), k), LOWEST)
+    width = min(asked.vectors.shape[1], data.vectors.shape[1])
+    ours, theirs = asked.vectors[:, :width], data.vectors[:, :width]
+
+    def bounds(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return highest_products(ours[asked.nodes[a, 2]], asked.radii[a], theirs[data.nodes[b, 2]], data.radii[b])
+
+    top = np.zeros(1, dtype=int)
+    pairs = [(float(bounds(top, top)[0, 0]), 0, 0)]
     while pairs:
-        a, b = pairs.pop()
-        worst = best[a.rows].min(initial=np.iinfo(np.int64).max)
-        if highest_product(a, b) < max(floor, worst // base if worst > LOWEST else -np.inf):
+        highest, a, b = pairs.pop()
+        a_start, a_end, _, a_first, a_children = asked.nodes[a]
+        b_start, b_end, _, b_first, b_children = data.nodes[b]
+        worst = best[a_start:a_end].min()
+        if highest < max(floor, worst // base if worst > LOWEST else -np.inf):
             continue
-        if a.children or b.children:
-            split = [(x, y) for x in a.children or [a] for y in b.children or [b]]
-            pairs += sorted(split, key=lambda pair: highest_product(*pair))
+        if (a_children or b_children) and (a_end - a_start) * (b_end - b_start) > AT_ONCE:
+            below_a = np.arange(a_first, a_first + a_children) if a_children else np.array([a])
+            below_b = np.arange(b_first, b_first + b_children) if b_children else np.array([b])
+            limits = bounds(below_a, below_b)
+            # the most promising pair comes last and is looked into first
+            for i in np.argsort(limits, axis=None):
+                x, y = divmod(int(i), len(below_b))
+                pairs.append((float(limits[x, y]), int(below_a[x]), int(below_b[y])))
             continue
-        scores = np.rint(asked[a.rows] @ data[b.rows].T).astype(np.int64) * base + place[b.rows]
-        scores[asked_ids[a.rows][:, None] == data_ids[b.rows][None]] = LOWEST
-        merged = np.hstack([best[a.rows], scores])
-        best[a.rows] = np.partition(merged, merged.shape[1] - k, axis=1)[:, -k:]
+        scores = products(ours[a_start:a_end], theirs[b_start:b_end]) * base + place[b_start:b_end]
+        scores[asked.ids[a_start:a_end, None] == data.ids[None, b_start:b_end]] = LOWEST
+        merged = np.hstack([best[a_start:a_end], scores])
+        best[a_start:a_end] = np.partition(merged, merged.shape[1] - k, axis=1)[:, -k:]
     who, at = np.nonzero(best > LOWEST)
     found = best[who, at]
     return who, order[::-1][found % base], found // base
@@ -102,67 +154,93 @@ def _whole_numbers(vector: str, scale: int) -> Column:
     return F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double"))
 
 
-def _blocks(vectors: DataFrame) -> DataFrame:
-    """``block, centre, radius, ids, numbers``: vectors near the same pivot, a bounded number per row."""
+def _matrix(rows: list[np.ndarray]) -> np.ndarray:
+    width = max(1, *map(len, rows))
+    return np.stack([np.pad(row, (0, width - len(row))) for row in rows])
+
+
+def _pivots(vectors: DataFrame) -> np.ndarray:
+    """The tree's top level: a sample by hash, the same in every run."""
     n = vectors.count()
-    pivots = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max(1, min(PIVOTS, -(-n // BLOCK))))
-    centres = [np.array(row[0]) for row in pivots.select("vector").collect()] or [np.zeros(1)]
-    width = max(map(len, centres))
-    centres = np.stack([np.pad(c, (0, width - len(c))) for c in centres])
+    rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id", "vector").limit(max(1, min(PIVOTS, -(-n // BLOCK)))).collect()
+    return _matrix([np.array(row.vector) for row in rows] or [np.zeros(1)])
+
+
+def _blocks(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """``pivot, block, centre, radius, reach`` and the packed tree of each block.
+
+    ``radius`` covers the block from its own centre, and ``reach`` from its pivot.
+    """
+    wide = centres.shape[1]
+    lengths = (centres**2).sum(axis=1)
 
     @F.pandas_udf("int")
     def nearest(found: pd.Series) -> pd.Series:
-        near = [int(np.linalg.norm(centres[:, : len(v)] - v[:width], axis=1).argmin()) for v in found]
+        near = [int((lengths - 2 * (centres[:, : len(v)] @ v[:wide])).argmin()) for v in found]
         return pd.Series(near, dtype="int32")
 
     grouped = materialize(vectors.withColumn("pivot", nearest("vector")))
     # a crowded pivot, such as one that many equal vectors share, has several blocks
     crowds = {row["pivot"]: row["count"] for row in grouped.groupBy("pivot").count().collect()}
     slices = F.get(F.array(*[F.lit(-(-crowds.get(p, 1) // BLOCK)) for p in range(len(centres))]), F.col("pivot"))
-    block = F.struct("pivot", F.pmod(F.xxhash64("vec_id"), slices).alias("slice"))
 
     def build(frame: pd.DataFrame) -> pd.DataFrame:
-        numbers = _matrix(frame["vector"].tolist())
-        centre = numbers.mean(axis=0)
-        radius = float(np.linalg.norm(numbers - centre, axis=1).max())
-        ids = frame["vec_id"].to_numpy(dtype=np.int64)
-        key = f"{frame['pivot'].iloc[0]}-{frame['slice'].iloc[0]}"
-        return pd.DataFrame(
-            {"block": [key], "centre": [centre], "radius": [radius], "ids": [ids.tobytes()], "numbers": [numbers.tobytes()]}
-        )
-
-    schema = "block string, centre array<double>, radius double, ids binary, numbers binary"
-    sliced = grouped.select("vec_id", "vector", block.alias("b")).select("vec_id", "vector", "b.*")
+        pivot = int(frame["pivot"].iloc[0])
+        tree = cover_tree(frame["vec_id"].to_numpy(dtype=np.int64), _matrix(frame["vector"].tolist()))
+        both = max(wide, tree.vectors.shape[1])
+        padded = np.pad(tree.vectors, ((0, 0), (0, both - tree.vectors.shape[1])))
+        reach = np.linalg.norm(padded - np.pad(centres[pivot], (0, both - wide)), axis=1).max()
+        key = f"{pivot}-{frame['slice'].iloc[0]}"
+        centre = tree.vectors[tree.nodes[0, 2]]
+        head = {"pivot": pivot, "block": key, "centre": centre, "radius": tree.radii[0], "reach": float(reach)}
+        return pd.DataFrame([head | tree.pack()])
+
+    schema = "pivot int, block string, centre array<double>, radius double, reach double, " + ", ".join(f"{c} binary" for c in TREE)
+    sliced = grouped.withColumn("slice", F.pmod(F.xxhash64("vec_id"), slices))
     return materialize(sliced.groupBy("pivot", "slice").applyInPandas(build, schema))
 
 
-def _matrix(rows: list[np.ndarray]) -> np.ndarray:
-    width = max(1, *map(len, rows))
-    return np.stack([np.pad(row, (0, width - len(row))) for row in rows])
-
-
 def _search(pairs: DataFrame, asked: DataFrame, data: DataFrame, k: int) -> DataFrame:
     """The best ``k`` in each pair of blocks (``asked_block, data_block, floor``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids = [np.frombuffer(row[f"{side}_ids"], dtype=np.int64) for side in ("asked", "data")]
-                both = [np.frombuffer(row[f"{s}_numbers"]).reshape(len(i), -1) for s, i in zip(("asked", "data"), ids)]
-                width = min(x.shape[1] for x in both)
-                who, what, scores = search_blocks(both[0][:, :width], ids[0], both[1][:, :width], ids[1], k, row["floor"])
-                columns = [pa.array([row["asked_block"]] * len(who), pa.string()), who, ids[0][who], ids[1][what], scores]
-                names = ["asked_block", "asked_row", "query_id", "vec_id", "score"]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+        for row in (row for batch in batches for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist()):
+            ours, theirs = (Tree.unpack({c: row[f"{side}_{c}"] for c in TREE}) for side in ("asked", "data"))
+            who, what, scores = search_trees(ours, theirs, k, row["floor"])
+            columns = [pa.array([row["asked_block"]] * len(who), pa.string()), who, ours.ids[who], theirs.ids[what], scores]
+            names = ["asked_block", "asked_row", "query_id", "vec_id", "score"]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
     sides = [
-        blocks.select(*[F.col(c).alias(f"{side}_{c}") for c in ("block", "ids", "numbers")])
-        for side, blocks in (("asked", asked), ("data", data))
+        blocks.select(*[F.col(c).alias(f"{side}_{c}") for c in ("block", *TREE)]) for side, blocks in (("asked", asked), ("data", data))
     ]
     full = pairs.join(sides[0], "asked_block").join(sides[1], "data_block")
     return full.mapInArrow(run, "asked_block string, asked_row long, query_id long, vec_id long, score long")
 
 
+def _reaches(blocks: DataFrame, pivots: int) -> np.ndarray:
+    """How far the vectors of each pivot lie from it; below 0 if it has none."""
+    reaches = np.full(pivots, -1.0)
+    for row in blocks.groupBy("pivot").agg(F.max("reach").alias("reach")).collect():
+        reaches[row.pivot] = row.reach
+    return reaches
+
+
+def _block_pairs(pivots: np.ndarray, asked: DataFrame, data: DataFrame) -> DataFrame:
+    """The blocks below pairs of pivots (rows of two numbers), with the highest product each pair allows."""
+    spark = asked.sparkSession
+    pairs = spark.createDataFrame(pd.DataFrame(pivots, columns=["asked_pivot", "data_pivot"]), "asked_pivot int, data_pivot int")
+    for side, blocks in (("asked", asked), ("data", data)):
+        pairs = pairs.join(blocks.select(*[F.col(c).alias(f"{side}_{c}") for c in ("pivot", "block", "centre", "radius")]), f"{side}_pivot")
+    product = lambda a, b: F.aggregate(
+        F.zip_with(a, b, lambda x, y: F.coalesce(x * y, F.lit(0.0))), F.lit(0.0), lambda total, x: total + x
+    )
+    length = lambda a: F.sqrt(product(a, a))
+    a, b, ra, rb = F.col("asked_centre"), F.col("data_centre"), F.col("asked_radius"), F.col("data_radius")
+    exact = product(a, b) + ra * length(b) + rb * length(a) + ra * rb
+    return pairs.select("asked_pivot", "asked_block", "data_block", (exact + F.abs(exact) * 1e-9 + 1e-3).alias("highest"))
+
+
 def nearest_by_product(queries: DataFrame, vectors: DataFrame, k: int = 20, scale: int = 64) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` vectors with the highest product for each query.
 
@@ -171,8 +249,9 @@ def nearest_by_product(queries: DataFrame, vectors: DataFrame, k: int = 20, scal
     vec_id; a query is not its own neighbour.
 
     First each block of queries is held against the block of data that promises
-    most.  The worst kth score found there then rules out most other pairs of
-    blocks.  Blocks of a bounded size are compared, never single rows.
+    most.  The worst kth scores found there then rule out most pairs of pivots, and
+    of the blocks below those that are left.  Blocks of a bounded size are compared,
+    never single rows.
 
     Vectors that are null, or hold a null or non-finite component, take no part,
     nor do rows without vec_id.  Components that a shorter vector lacks count as
@@ -186,30 +265,32 @@ def nearest_by_product(queries: DataFrame, vectors: DataFrame, k: int = 20, scal
             F.col("vec_id").cast("long"), _whole_numbers("vector", scale).alias("vector")
         )
 
-    asked, data = _blocks(usable(queries)), _blocks(usable(vectors))
-    heads = [
-        blocks.select(*[F.col(c).alias(f"{side}_{c}") for c in ("block", "centre", "radius")])
-        for side, blocks in (("asked", asked), ("data", data))
-    ]
-    product = lambda a, b: F.aggregate(
-        F.zip_with(a, b, lambda x, y: F.coalesce(x * y, F.lit(0.0))), F.lit(0.0), lambda total, x: total + x
-    )
-    length = lambda a: F.sqrt(product(a, a))
-    a, b, ra, rb = F.col("asked_centre"), F.col("data_centre"), F.col("asked_radius"), F.col("data_radius")
-    highest = (product(a, b) + ra * length(b) + rb * length(a) + ra * rb) * (1 + 1e-9) + 1e-3
-    # heads of blocks only: thousands of vectors stand behind each
-    pairs = heads[0].crossJoin(heads[1]).select("asked_block", "data_block", highest.alias("highest"))
-    likely = pairs.groupBy("asked_block").agg(F.max_by("data_block", F.struct("highest", "data_block")).alias("data_block"))
-    first = materialize(_search(likely.withColumn("floor", F.lit(float("-inf"))), asked, data, k))
-
-    enough = first.groupBy("asked_block", "asked_row").agg(F.count("*").alias("n"), F.min("score").alias("kth"))
-    floors = enough.groupBy("asked_block").agg(
-        F.min(F.when(F.col("n") >= k, F.col("kth").cast("double")).otherwise(F.lit(float("-inf")))).alias("floor")
-    )
+    wanted, stored = usable(queries), usable(vectors)
+    centres = _pivots(stored)
+    asked, data = _blocks(wanted, centres), _blocks(stored, centres)
+    ours, theirs = _reaches(asked, len(centres)), _reaches(data, len(centres))
+    highest = highest_products(centres, np.maximum(ours, 0), centres, np.maximum(theirs, 0))
+    highest[ours < 0], highest[:, theirs < 0] = -np.inf, -np.inf
+    likely = np.stack([np.arange(len(centres)), highest.argmax(axis=1)], axis=1)
+    promising = F.max_by("data_block", F.struct("highest", "data_block")).alias("data_block")
+    tried = _block_pairs(likely, asked, data).groupBy("asked_pivot", "asked_block").agg(promising)
+    first = materialize(_search(tried.withColumn("floor", F.lit(float("-inf"))), asked, data, k))
+
+    lowest = F.lit(float("-inf"))
+    enough = first.groupBy("asked_block", "asked_row").agg(F.count("*").alias("n"), F.min("score").cast("double").alias("kth"))
+    full = enough.where(F.col("n") >= k).groupBy("asked_block").agg(F.count("*").alias("full"), F.min("kth").alias("kth"))
+    # nothing is ruled out for a block while one of its rows has fewer than k neighbours
+    sizes = asked.select(F.col("block").alias("asked_block"), (F.octet_length("ids") / 8).alias("size"))
+    floor = F.when(F.col("full") == F.col("size"), F.col("kth")).otherwise(lowest).alias("floor")
+    floors = materialize(tried.join(sizes, "asked_block").join(full, "asked_block", "left").select(*tried.columns, floor))
+    needed = np.full(len(centres), np.inf)
+    for row in floors.groupBy("asked_pivot").agg(F.min("floor").alias("floor")).collect():
+        needed[row.asked_pivot] = row.floor
+    left = np.argwhere((highest >= needed[:, None]) & (highest > -np.inf))
     rest = (
-        pairs.join(likely, ["asked_block", "data_block"], "left_anti")
-        .join(floors, "asked_block", "left")
-        .withColumn("floor", F.coalesce("floor", F.lit(float("-inf"))))
+        _block_pairs(left, asked, data)
+        .join(floors.select("asked_block", "data_block"), ["asked_block", "data_block"], "left_anti")
+        .join(floors.select("asked_block", "floor"), "asked_block")
         .where("highest >= floor")
         .select("asked_block", "data_block", "floor")
     )
