@@ -42,7 +42,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that an earlier one has; ``n_chars``, if there, counts what is left."""
-    kept = drop_repeated_lines(_with_row(docs, "doc_id", "text"))
+    # the row goes without its text, which stands next to it already
+    bare = F.col("row").withField("text", F.lit(None).cast("string"))
+    kept = drop_repeated_lines(_with_row(docs, "doc_id", "text").withColumn("row", bare))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
