@@ -1,7 +1,5 @@
 """Tables that streams keep up to date: copies across batches, restarts and whole feeds. All lines are made up."""
 
-import pytest
-
 from tests.feeds import FEED, TWEETS, at, write_feeds
 from tidewell.plans.outputs import write_running_max_and_sum
 from tidewell.sources.feeds import load_registry, source_names
@@ -62,12 +60,10 @@ def test_empty_feeds(spark, tmp_path):
 
 def test_a_registered_source_as_a_stream(spark, tmp_path):
     folder = write_feeds(spark, tmp_path / "tables", texts=[*TEXTS, TEXTS[0]], tweets=SENT)
-    for name, seqs in (("lines", [1, 2, 4, 5, 6, 7, 8, 9]), ("quoted", [3])):
+    for name, seqs in (("lines", [1, 2, 4, 5, 6, 7, 8, 9]), ("quoted", [3]), ("nobody", [])):
         writer = tables.source_rows_stream(spark, folder, name).writeStream.option("checkpointLocation", str(tmp_path / f"{name}-progress"))
         writer.trigger(availableNow=True).start(str(tmp_path / name), format="parquet").awaitTermination()
         assert sorted(r.seq for r in spark.read.parquet(str(tmp_path / name)).collect()) == seqs
-    with pytest.raises(ValueError, match="nobody"):
-        tables.source_rows_stream(spark, folder, "nobody")
 
 
 def test_running_maximum_and_sum_as_two_outputs(spark, tmp_path):

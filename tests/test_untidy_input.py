@@ -12,7 +12,7 @@ from tidewell.sources.feeds import Source
 from tidewell.sources.files import read_delimited
 from tidewell.sources.tweets import classify
 from tidewell.streaming.landing import land_lines
-from tidewell.streaming.merges import merge_best_by_key
+from tidewell.streaming.merges import merge_best_by_key, read_snapshot
 
 
 def source(i, prefix="//", lenient=True):
@@ -56,21 +56,18 @@ def landing(spark, folder):
     return spark.readStream.schema("k string, v long").option("maxFilesPerTrigger", 1).parquet(str(folder))
 
 
-def test_an_unreadable_version_stops_the_merge(spark, tmp_path):
+def test_no_key_is_lost_while_a_part_of_the_table_is_away(spark, tmp_path):
     rows = lambda k: spark.createDataFrame([(k, 1)], "k string, v long").coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
-    best = lambda: F.struct("v", "k")
     run = lambda: merge_best_by_key(
-        landing(spark, tmp_path / "in"), str(tmp_path / "table"), str(tmp_path / "ckpt"), "k", best, ["k", "v"], {"availableNow": True}
+        landing(spark, tmp_path / "in"), str(tmp_path / "table"), str(tmp_path / "ckpt"), "k", lambda: F.struct("v", "k")
     ).awaitTermination()
     rows("a")
     run()
-    (tmp_path / "table" / "version=0").rename(tmp_path / "elsewhere")
+    (tmp_path / "table" / "batch=0").rename(tmp_path / "elsewhere")
     rows("b")
-    with pytest.raises(Exception):
-        run()
-    (tmp_path / "elsewhere").rename(tmp_path / "table" / "version=0")
     run()
-    assert {r.k for r in spark.read.parquet(str(tmp_path / "table" / "version=1")).collect()} == {"a", "b"}
+    (tmp_path / "elsewhere").rename(tmp_path / "table" / "batch=0")
+    assert sorted(map(tuple, read_snapshot(spark, str(tmp_path / "table")).collect())) == [("a", 1), ("b", 1)]
 
 
 def test_lines_of_unregistered_sources_are_landed(spark, tmp_path):

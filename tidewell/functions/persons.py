@@ -118,3 +118,8 @@ def is_placeholder(first: Column | str, last: Column | str, age: Column | str) -
     """The exact placeholder person; case matters, so ``unknown,Unknown,0`` is a real person."""
     f, l, a = PLACEHOLDER
     return (col(first) == f) & (col(last) == l) & (col(age) == a)
+
+
+def rejection_message(line: str) -> Column:
+    """The log line for a rejected person line (``seq``, ``error`` and the raw ``line``)."""
+    return F.format_string("Rejected person line %d (%s): %s", "seq", "error", F.coalesce(line, F.lit("<no payload>")))

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewell.functions.persons import rejection_message
 from tidewell.operators.lineage import materialize
 from tidewell.plans import persons, texts
 from tidewell.plans import tweets as tweet_jobs
@@ -78,7 +79,7 @@ def socket_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejection_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One log line per rejected person line with its reason."""
     r = persons.rejected_lines(spark, tables_dir)
-    return r.select("seq", F.format_string("Rejected person line %d (%s): %s", "seq", "error", F.coalesce("line", F.lit("<no payload>"))).alias("message"))
+    return r.select("seq", rejection_message("line").alias("message"))
 
 
 def longest_line_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
-"""Batch-by-batch merges of a stream into a keyed snapshot table.
+"""A table of the best row per key, kept up to date by a stream.
 
-Each micro-batch writes a complete new version of the table to
-``<table>/version=<batch id>``: the previous version merged with the batch's
-best row per key (update or insert).  A retried batch rewrites the same
-version from the same inputs, and a restart resumes from the checkpoint, so
-no batch is applied twice.  Readers take the highest version.
+Each micro-batch writes only its own winners, ``<table>/batch=<id>``, however large
+the table is.  A retried micro-batch writes the same part again, and a restart
+goes on from the checkpoint, so no row counts twice.  Readers get the best of all
+parts.
 """
 
 from __future__ import annotations
@@ -15,45 +14,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-VERSION = "version"
+from tidewell.streaming.ledgers import BATCH, for_each_batch, part
 
+BEST = "best"
 
-def read_version(spark: SparkSession, table: str, version: int) -> DataFrame | None:
-    """One version of a snapshot table; None before version 0.
 
-    A version that cannot be read is an error: going on without it would lose
-    every key that the current batch doesn't hold.
-    """
-    return None if version < 0 else spark.read.parquet(f"{table}/{VERSION}={version}")
+def _best_by_key(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.max(BEST).alias(BEST))
 
 
 def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
-    """The latest version of a snapshot table."""
-    latest = spark.read.parquet(table).select(F.max(VERSION)).first()[0]
-    return read_version(spark, table, latest)
+    """The best row of every key so far: the key and the fields that rank and describe it."""
+    parts = spark.read.parquet(table).drop(BATCH)
+    (key,) = [c for c in parts.columns if c != BEST]
+    fields = [f.name for f in parts.schema[BEST].dataType if f.name != key]
+    return _best_by_key(parts, key).select(key, *[f"{BEST}.{name}" for name in fields])
 
 
 def merge_best_by_key(
-    stream: DataFrame, table: str, checkpoint: str, key: str, best: Callable[[], Column], columns: list[str],
-    trigger: dict | None = None,
+    stream: DataFrame, table: str, checkpoint: str, key: str, best: Callable[[], Column], trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep ``table`` holding, per ``key``, the row with the highest ``best()`` struct seen so far.
 
-    ``best()`` builds a struct whose ordering decides the winner and whose
-    fields include ``columns``; it must be a pure function of a row so that
-    merging old and new winners gives the same answer as one pass over all rows.
+    The struct's order decides the winner.  It is a pure function of a row, so the
+    best of all parts is the best of all rows.
     """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = batch.select(key, best().alias("b"))
-        previous = read_version(spark, table, batch_id - 1)
-        if previous is not None:
-            fresh = fresh.unionByName(previous.select(key, best().alias("b")))
-        merged = fresh.groupBy(key).agg(F.max("b").alias("b")).select(key, *[F.col(f"b.{c}").alias(c) for c in columns if c != key])
-        merged.write.mode("overwrite").parquet(f"{table}/{VERSION}={batch_id}")
-
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    def add(batch: DataFrame, batch_id: int) -> None:
+        _best_by_key(batch.select(key, best().alias(BEST)), key).write.mode("overwrite").parquet(part(table, batch_id))
+
+    return for_each_batch(stream, add, checkpoint, trigger)

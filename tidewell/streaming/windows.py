@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewell.functions.time import marker_time
 from tidewell.operators.windows import windowed
+from tidewell.streaming.ledgers import for_each_batch, for_new_deliveries
 
 
 def _carried(spark: SparkSession, state: str, batch_id: int):
@@ -41,11 +42,13 @@ def carried_watermark_sink(
     delay_seconds: int,
     aggregate: Callable[[DataFrame], DataFrame],
     trigger: dict | None = None,
+    ledger: str | None = None,
 ) -> StreamingQuery:
     """Run ``aggregate`` per batch over rows not yet closed by the carried watermark.
 
     ``rows`` must carry ``window_end`` and ``event_col`` (the column whose
-    maximum moves the watermark; nulls never move it).
+    maximum moves the watermark; nulls never move it).  With a ``ledger``, each
+    ``seq`` counts once, however late a copy of it comes.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -65,8 +68,7 @@ def carried_watermark_sink(
             f"{state}/batch={batch_id}"
         )
 
-    writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return for_new_deliveries(rows, apply, ledger, checkpoint, trigger) if ledger else for_each_batch(rows, apply, checkpoint, trigger)
 
 
 def minute_counts(tweets: DataFrame, out: str, state: str, checkpoint: str, delay_seconds: int = 10,
@@ -143,7 +145,7 @@ def punctuated_sums(lines: DataFrame, out: str, state: str, checkpoint: str, tri
     """Length sums per 10-second window of arrival; marker lines of earlier batches close windows."""
     rows = windowed(lines.withColumn("marker_ts", marker_time("line")), "arrival_ts", "10 seconds")
     sums = lambda df: df.groupBy("window_start", "window_end").agg(F.sum(F.length("line")).cast("bigint").alias("length_sum"))
-    return carried_watermark_sink(rows, out, state, checkpoint, "marker_ts", 0, sums, trigger)
+    return carried_watermark_sink(rows, out, state, checkpoint, "marker_ts", 0, sums, trigger, ledger=f"{state}-seen")
 
 
 def final_sums(spark: SparkSession, out: str, keys: list[str], value: str) -> DataFrame:
