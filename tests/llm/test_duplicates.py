@@ -75,6 +75,15 @@ def test_repeated_lines(spark, texts):
     assert {r[0]: tuple(r[1:]) for r in line_digests(frame(spark, texts)).collect()} == expected_lines(texts)
 
 
+def test_common_lines_are_dropped_alike(spark):
+    # made-up documents: a line in all of them, a line in every third, and lines of their own
+    docs = frame(spark, [(i, "\n".join(["in every document", f"only in {i:09}", "in every third one"][: 3 - (i % 3 > 0)])) for i in range(900)])
+    runs = lambda common: sorted((r.doc_id, tuple(map(tuple, r.dropped))) for r in repeated_lines(docs, common=common).collect())
+    want = [(i, ((0, 0),) if i % 3 else ((0, 0), (2, 2))) for i in range(1, 900)]
+    # every sampled line is common, only the first one, none
+    assert runs(1) == runs(600) == runs(10**6) == want
+
+
 def test_line_bitmaps_are_runs(spark):
     docs = frame(spark, [(1, "0123456789a\n0123456789b\n0123456789c"), (2, "new\n0123456789a\n0123456789b\n\n0123456789c")])
     (row,) = repeated_lines(docs.select("doc_id", "text")).collect()

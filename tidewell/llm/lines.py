@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewell.llm.text import WHITE_SPACE, lower_ascii, sha256, text_or_empty
+from tidewell.operators.lineage import checkpoint_folder, materialize
 
 MIN_CHARS = 10
+#: Occurrences from which on a line is too common to lie in one range.
+COMMON = 1_000_000
+#: Common lines that are sent to every executor: 16 MB of hashes.
+MOST_BROADCAST = 1_000_000
+HASH = ["high", "low"]
 
 
 def line_key(line: Column) -> Column:
@@ -20,7 +28,21 @@ def _text_key() -> Column:
     return F.xxhash64("text").alias("text_key")
 
 
-def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` as a table below the session's checkpoint folder."""
+    spark = df.sparkSession
+    path = f"{checkpoint_folder(spark)}/line-hashes-{uuid4()}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _common_lines(seen: DataFrame, common: int) -> DataFrame:
+    """Hashes with about ``common`` occurrences or more, estimated from one occurrence in a hundred."""
+    sample = seen.where(F.pmod(F.xxhash64("doc_id", "position"), F.lit(100)) == 0)
+    return sample.groupBy(*HASH).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= common / 100).select(*HASH)
+
+
+def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, common: int = COMMON) -> DataFrame:
     """Per document that loses lines, a run-length bitmap of them.
 
     Returns ``doc_id, text_key, dropped``: ``dropped`` lists the runs of lost
@@ -28,11 +50,15 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     text is returned or shuffled, only 128-bit line hashes.
 
     A line is lost if its key has ``min_chars`` code points or more and a
-    document with a smaller doc_id holds the key too.  The first holder of each
-    key is found by a partially aggregated minimum, and merge joins then stream
-    each hash's occurrences past it in hash order; a line that a third of all
-    documents share is one small row per input partition in the first step, and
-    Spark splits its occurrences over tasks in the second.
+    document with a smaller doc_id holds the key too.  Texts are split once, into
+    a table of hashes below the checkpoint folder, where it stays.  The hashes are
+    range-partitioned and sorted by document and position, so that each hash's
+    occurrences stream past its first one.
+
+    All occurrences of a hash lie in one range.  Lines with more than about
+    ``common`` of them go another way, with the same result: a partially
+    aggregated minimum finds their first document, and a join marks the others in
+    as many tasks as it takes.
     """
     lines = docs.where(F.col("doc_id").isNotNull()).select(
         "doc_id", _text_key(), F.posexplode(F.split("text", "\n")).alias("position", "line")
@@ -40,15 +66,23 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     keys = lines.withColumn("key", line_key(F.col("line"))).where(F.length("key") >= min_chars)
     # two hashes with different seeds: 128 bits
     hashes = [F.xxhash64("key").alias("high"), F.xxhash64(F.lit(1), "key").alias("low")]
-    seen = keys.select(*hashes, "doc_id", "text_key", "position")
-    firsts = (
-        seen.groupBy("high", "low")
-        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-        .where("first_doc < last_doc")
-        .drop("last_doc")
+    seen = _written(keys.select(*hashes, "doc_id", "text_key", "position"))
+
+    often = materialize(_common_lines(seen, common))
+    # both small tables have a row per common line
+    small = F.broadcast if often.count() <= MOST_BROADCAST else lambda table: table
+    so_far = Window.partitionBy(*HASH).orderBy("doc_id", "position")
+    ranges = seen.join(small(often), HASH, "left_anti").repartitionByRange(*HASH)
+    lost = ranges.withColumn("first_doc", F.first("doc_id").over(so_far)).where("doc_id > first_doc")
+    spread = seen.join(small(often), HASH, "left_semi")
+    firsts = small(spread.groupBy(*HASH).agg(F.min("doc_id").alias("first_doc")))
+    lost_often = spread.join(firsts, HASH).where("doc_id > first_doc")
+
+    positions = (
+        lost.unionByName(lost_often)
+        .groupBy("doc_id", "text_key")
+        .agg(F.sort_array(F.collect_set("position")).alias("at"))
     )
-    lost = seen.join(firsts, ["high", "low"]).where("doc_id > first_doc")
-    positions = lost.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("position")).alias("at"))
     first = F.filter("at", lambda x, i: (i == 0) | (F.get("at", i - 1) != x - 1))
     last = F.filter("at", lambda x, i: (i == F.size("at") - 1) | (F.get("at", i + 1) != x + 1))
     runs = F.zip_with(first, last, lambda a, b: F.struct(a.alias("first"), b.alias("last")))
