@@ -69,3 +69,19 @@ def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
     only_a = [r for r in a if r not in sb][:limit]
     only_b = [r for r in b if r not in sa][:limit]
     return f"rows {len(a)} vs {len(b)}; only spark: {only_a}; only sql: {only_b}"
+
+
+def shuffled_bytes(df):
+    """Bytes that the shuffles of a frame's last run held, from the metrics of its plan."""
+
+    def total(plan):
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return total(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return total(plan.plan())
+        own = plan.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
+        children = plan.children()
+        return own + sum(total(children.apply(i)) for i in range(children.size()))
+
+    return total(df._jdf.queryExecution().executedPlan())

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.compare import shuffled_bytes
 from tidewell.operators.prefix import CONCAT, MAX, SUM, Running, running
 
 
@@ -64,6 +65,27 @@ def test_carry_is_joined_by_shuffle_not_broadcast(spark):
     assert "BroadcastHashJoin" not in final and "BroadcastExchange" not in final
 
 
+def test_long_chains_are_not_shuffled_once_per_chunk(spark):
+    # one key over 1,500 chunks: its text has 15 kB, a copy of it for every chunk so far 11 MB
+    rows = [(i, "k", i, f"name-{i:05}") for i in range(1500)]
+    df = spark.createDataFrame(rows, "seq bigint, key string, chunk bigint, name string")
+    out = running(df, ["key"], "seq", "chunk", [Running("chain", CONCAT, F.col("name"), sep="-")], distinct_on="seq")
+    got = {r.seq: r.chain for r in out.collect()}
+    assert got == {i: "-".join(r[3] for r in rows[: i + 1]) for i in range(1500)}
+    assert 0 < shuffled_bytes(out) < 2_000_000
+
+
+def test_chains_skip_nulls_and_can_leave_out_the_current_row(spark):
+    rows = [(1, "k", 0, None), (2, "k", 0, "é"), (3, "k", 1, ""), (4, "k", 1, None), (5, "k", 2, "b")]
+    df = spark.createDataFrame(rows, "seq bigint, key string, chunk bigint, name string")
+    out = running(df, ["key"], "seq", "chunk", [
+        Running("chain", CONCAT, F.col("name"), sep="-->"),
+        Running("before", CONCAT, F.col("name"), sep="-->", inclusive=False),
+    ])
+    got = [(r.chain, r.before) for r in sorted(out.collect(), key=lambda r: r.seq)]
+    assert got == [("", ""), ("é", ""), ("é-->", "é"), ("é-->", "é-->"), ("é-->-->b", "é-->")]
+
+
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 40), st.integers(0, 9)), max_size=60), st.integers(2, 4))
 def test_count_trigger_fires_floor_rows_over_n(spark, spec, n):
