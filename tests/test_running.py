@@ -7,7 +7,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.compare import shuffled_bytes
+from tests.feeds import write_feeds
 from tidewell.operators.prefix import CONCAT, MAX, SUM, Running, running
+from tidewell.plans import texts as texts_plan
 
 
 def brute(rows):
@@ -107,3 +109,12 @@ def test_count_trigger_fires_floor_rows_over_n(spark, spec, n):
         for i in range(n, len(members) + 1, n):
             want.append((members[i - 1][0], i, sum(a for _, a in members[:i])))
     assert sorted((r.seq, r.person_count, r.age_sum) for r in got) == sorted(want)
+
+
+def test_a_long_line_is_not_shuffled_once_per_batch(spark, tmp_path):
+    # invented lines: the longest comes first, then a short one in each of 400 landing batches
+    texts = [(1, 3, 0, "ab" + "x" * 20_000)] + [(i + 2, 3, i * 600, f"ab{i}") for i in range(400)] + [(1000, 3, 240_000, "ab" + "y" * 20_000)]
+    out = texts_plan.longest_line_per_prefix(spark, write_feeds(spark, tmp_path, texts=texts))
+    got = sorted(tuple(r) for r in out.collect())
+    assert got == [(seq, "ab", 1, texts[0][3], 20_002) for seq, *_ in texts]
+    assert 0 < shuffled_bytes(out) < 1_000_000

@@ -117,18 +117,31 @@ def split_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.select("seq", F.posexplode(space_words("line")).alias("pos", "word"))
 
 
+WINNER_COPIES = 4
+
+
 def _prefixed(lines: DataFrame) -> DataFrame:
     return lines.withColumn("prefix", prefix("line")).withColumn("length", F.length("line"))
 
 
 def longest_line_per_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """After every line, the longest line so far sharing its two-character prefix (earlier wins a tie)."""
-    lines = _prefixed(text_lines(spark, tables_dir))
-    best = Running("best", MAX, F.struct(F.col("length"), (-F.col("seq")).alias("neg_seq"), F.col("seq"), F.col("line")))
-    out = running(lines, ["prefix"], "seq", "batch_id", [best], distinct_on="seq")
-    return out.select(
-        "seq", "prefix", F.col("best.seq").alias("winner_seq"), F.col("best.line").alias("line"), F.col("best.length").alias("length")
+    """After every line, the longest line so far sharing its two-character prefix (earlier wins a tie).
+
+    The running maximum holds lengths and numbers only.  The few lines that were
+    ever the longest join it at the end, in ``WINNER_COPIES`` copies, so that the
+    rows of a common prefix are spread over several tasks.
+    """
+    lines = _prefixed(text_lines(spark, tables_dir)).select("seq", "batch_id", "prefix", "length", "line")
+    best = Running("best", MAX, F.struct(F.col("length"), (-F.col("seq")).alias("neg_seq")))
+    out = running(lines, ["prefix"], "seq", "batch_id", [best], distinct_on="seq").withColumn("winner_seq", -F.col("best.neg_seq"))
+    copies = F.explode(F.sequence(F.lit(0), F.lit(WINNER_COPIES - 1)))
+    winners = out.where(F.col("seq") == F.col("winner_seq")).select("winner_seq", "line", copies.alias("copy"))
+    rows = out.select(
+        "seq", "prefix", "winner_seq", F.col("best.length").alias("length"), F.pmod("batch_id", F.lit(WINNER_COPIES)).cast("int").alias("copy")
     )
+    # the lines make the result far larger than these rows, so their partitions are not merged by size
+    rows = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "winner_seq", "copy")
+    return rows.join(winners.hint("shuffle_hash"), ["winner_seq", "copy"]).select("seq", "prefix", "winner_seq", "line", "length")
 
 
 def prefix_longest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
