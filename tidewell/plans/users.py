@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import combinations
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,22 +51,29 @@ def user_retention_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-class TagPairs:
-    """Two different tags of a tweet at a time, in code-point order."""
+def every_pair(tweets: DataFrame) -> DataFrame:
+    """Two different tags of a tweet at a time, in code-point order.
 
-    def eval(self, tags: list[str]) -> Iterator[tuple[str, str]]:
-        yield from combinations(sorted(set(tags)), 2)
+    A tweet's pairs are made tag by tag, so a long list never stands in memory as all its pairs.
+    """
+    first = tweets.select("tags", F.explode("tags").alias("tag_a"))
+    return first.select("tag_a", F.explode(F.filter("tags", lambda tag: tag > F.col("tag_a"))).alias("tag_b"))
 
 
-def tag_pairs(spark: SparkSession, tables_dir: str, pairs: type = TagPairs) -> DataFrame:
+def tag_pairs(spark: SparkSession, tables_dir: str, pairs: Callable[[DataFrame], DataFrame] | type = every_pair) -> DataFrame:
     """Tags that stand together in tweets, how often, and their share of the tweets that have either.
 
-    ``pairs`` is the user's table function from a tweet's tags to any number of
-    ``tag_a, tag_b`` rows.  Pairs are counted where they arise before they are shuffled.
+    ``pairs`` is the user's function from a tweet's ``tags``, all different, to any number of
+    ``tag_a, tag_b`` rows: one over columns, as :func:`every_pair`, or the class of a Python
+    table function.  Pairs are counted where they arise before they are shuffled.
     """
     used = tweets_parsed(spark, tables_dir).select(F.array_distinct("tags").alias("tags")).where(F.size("tags") > 0)
-    of_tweet = table_function(pairs, "tag_a string, tag_b string")
-    both = used.lateralJoin(of_tweet(F.col("tags").outer())).groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("tweet_count"))
+    if isinstance(pairs, type):
+        of_tweet = table_function(pairs, "tag_a string, tag_b string")
+        found = used.lateralJoin(of_tweet(F.col("tags").outer()))
+    else:
+        found = pairs(used)
+    both = found.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("tweet_count"))
     single = used.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
     a, b = (single.select(F.col("tag").alias(f"tag_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
     share = F.col("tweet_count") / (F.col("n_a") + F.col("n_b") - F.col("tweet_count"))
