persons_sliding_all: chain each 15 seconds once, then join the chains

Symptom: the query shuffled far more than it read: 203 MB written and read for 2.6 million person lines.
Evidence: every person was sent once for each of its two windows, with source, batch and arrival time, which no chain uses.
Fix: persons are sent once, with the needed columns only, and chained per 15 seconds; the short chains then go to the minute in which their windows start. The tumbling windows share the narrower rows.
Effect: at 1 GB of input CPU 518 -> 442 s, shuffle 2.09 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 2011 -> 1488 s, shuffle 12.56 -> 6.91 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.24 GB, longest task 38 -> 27 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 533 -> 372 s, shuffle 2.12 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.54 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.persons import is_placeholder, parse_persons
 from tidewell.functions.text import trim_control
-from tidewell.functions.time import floor_time, utc_day
+from tidewell.functions.time import MICROS, floor_time, plus_micros, utc_day
 from tidewell.operators.prefix import CONCAT, MAX, MIN, SUM, Running, running
 from tidewell.operators.sessions import sessionize
 from tidewell.operators.udfs import change_values
@@ -195,11 +195,22 @@ def _chain_aggs(with_sum: bool = True) -> list:
     return aggs
 
 
+def _joined_chains(order: str) -> list:
+    """The same figures for a longer window, from those of its parts."""
+    return [
+        F.sum("person_count").alias("person_count"),
+        ordered_concat("first_names", order).alias("first_names"),
+        ordered_concat("last_names", order).alias("last_names"),
+        F.sum("age_sum").alias("age_sum"),
+    ]
+
+
 def _window_chains(
     spark: SparkSession, tables_dir: str, keys: list[str], size: str, slide: str | None = None,
     offset: str | None = None, with_sum: bool = True,
 ) -> DataFrame:
-    v = windowed(valid_lines(spark, tables_dir), "arrival_ts", size, slide, offset)
+    v = valid_lines(spark, tables_dir).select("seq", "arrival_ts", "first_name", "last_name", "age")
+    v = windowed(v, "arrival_ts", size, slide, offset).drop("arrival_ts")
     group = [*keys, "window_start", "window_end"]
     v = distinct_deliveries(v.repartition(*keys, "window_start"), along=group)
     return v.groupBy(*group).agg(*_chain_aggs(with_sum))
@@ -217,17 +228,25 @@ def persons_tumbling_offset_all(spark: SparkSession, tables_dir: str) -> DataFra
     """
     minutes = _window_chains(spark, tables_dir, [], "1 minute").withColumnRenamed("window_start", "minute").drop("window_end")
     hours = windowed(minutes, "minute", "1 hour", "1 hour", "10 minutes").groupBy("window_start", "window_end")
-    return hours.agg(
-        F.sum("person_count").alias("person_count"),
-        ordered_concat("first_names", "minute").alias("first_names"),
-        ordered_concat("last_names", "minute").alias("last_names"),
-        F.sum("age_sum").alias("age_sum"),
-    )
+    return hours.agg(*_joined_chains("minute"))
 
 
 def persons_sliding_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chain of all persons over 30-second windows starting every 15 seconds."""
-    return _window_chains(spark, tables_dir, [], "30 seconds", "15 seconds")
+    """Chain of all persons over 30-second windows starting every 15 seconds.
+
+    Each 15 seconds are chained first, so a person is sent once and not once per
+    window.  All windows that start in one minute are then joined from their
+    chains in one task; the last of them reaches 15 seconds into the next minute.
+    """
+    slots = _window_chains(spark, tables_dir, [], "15 seconds").withColumnRenamed("window_start", "slot").drop("window_end")
+    minutes = windowed(slots, "slot", "75 seconds", "1 minute").withColumnRenamed("window_start", "minute").drop("window_end")
+    start = F.explode(F.array(plus_micros("slot", -15 * MICROS["second"]), "slot"))
+    halves = minutes.repartition("minute").withColumn("window_start", start)
+    halves = halves.where(F.col("window_start").between(F.col("minute"), plus_micros("minute", 45 * MICROS["second"])))
+    return halves.groupBy("minute", "window_start").agg(*_joined_chains("slot")).select(
+        "window_start", plus_micros("window_start", 30 * MICROS["second"]).alias("window_end"),
+        "person_count", "first_names", "last_names", "age_sum",
+    )
 
 
 def persons_tumbling_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
